@@ -52,7 +52,7 @@ def distinct_purchases(purchases: DataFrame, columns: list[str]) -> DataFrame:
 
 def prepare_purchases(
     purchases: DataFrame,
-    articles: DataFrame,
+    articles: DataFrame | None,
     months: Iterable[dt.date] | None = None,
     dm_currency: str | None = None,
     repair_ids: bool = True,
@@ -62,7 +62,8 @@ def prepare_purchases(
     Returns ``row_num, t_dat (date), month (first day), customer_id, article_id, price
     (decimal(38,20)), product_group_name``. With ``dm_currency`` the price is converted with the
     row's own rate text; without it the price is used as given. Article ids are repaired unless
-    ``repair_ids`` is False; the product group is looked up with the resulting id.
+    ``repair_ids`` is False; the product group is looked up with the resulting id (null for
+    every row when ``articles`` is None).
     """
     cols = ["row_num", "t_dat", "customer_id", "article_id", "price"]
     if dm_currency is not None:
@@ -82,6 +83,8 @@ def prepare_purchases(
         article.alias("article_id"),
         price.alias("price"),
     )
+    if articles is None:
+        return typed.withColumn("product_group_name", F.lit(None).cast("string"))
     groups = articles.select("article_id", "product_group_name")
     return typed.join(groups, "article_id", "left").select(
         "row_num", "t_dat", "month", "customer_id", "article_id", "price", "product_group_name"
