@@ -37,12 +37,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.options(**opts).option("enforceSchema", "false").schema(schema).csv(path)
 
 
-def write_counts(counts: DataFrame, total: DataFrame, path: str, total_name: str) -> None:
-    """A frequency table as a headed CSV folder, then its one-row total in ``path/total_name``."""
-    write_csv(counts, path)
-    write_csv(total.coalesce(1), f"{path.rstrip('/')}/{total_name}")
+def write_total(total: DataFrame, path: str, name: str) -> None:
+    """The one-row total of a frequency table, in ``path/name`` beneath the table's part files."""
+    write_csv(total.coalesce(1), f"{path.rstrip('/')}/{name}")
 
 
 def read_counts(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The frequency table written by :func:`write_counts` (its part files only, not the total)."""
+    """The frequency table's own part files under ``path`` (not the total folder beneath it)."""
     return read_csv(spark, f"{path.rstrip('/')}/part-*", schema)
