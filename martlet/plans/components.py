@@ -66,13 +66,6 @@ def streak_history(purchases: DataFrame) -> DataFrame:
     return loy.streak_history(purchases).select("customer_id", "month", "streak")
 
 
-def loyalty_step(purchases: DataFrame, part_date: dt.date | str, previous: DataFrame | None) -> DataFrame:
-    """Buyers of the month with loyalty carried forward from ``previous`` state rows."""
-    day = dates.as_date(part_date)
-    buyers = loy.buying_months(purchases, [day]).select("customer_id").distinct()
-    return loy.step_loyalty(buyers, previous)
-
-
 def previous_month_ends(purchases: DataFrame, part_date: dt.date | str) -> DataFrame:
     """``k``, ``prev_date``: last days of the 1st and 2nd month before, not before the data's first month."""
     day = dates.as_date(part_date)
