@@ -1,10 +1,13 @@
 """Running aggregates over a global order without funnelling the rows through one task.
 
-A window with ``orderBy`` and no ``partitionBy`` puts every row in a single partition. Here the
-rows are range-partitioned on the order columns instead, each range is summarised (one small
-row per range), the summaries' exclusive prefix is computed over that bounded table, broadcast
-back (its size is the partition count, not the data), and combined with a running aggregate
-inside each range.
+A window with ``orderBy`` and no ``partitionBy`` puts every row in a single partition. Instead:
+
+1. a bounded random sample of the order keys (top ``samples`` rows by a seeded random value,
+   taken per task and merged) gives range boundaries, which become literals of the plan; every
+   row's bucket is then a pure function of its key, identical on every evaluation and retry;
+2. each bucket is summarised (one row per bucket), the summaries' exclusive prefix is computed
+   over that bounded table and broadcast back (its size is the bucket count, not the data);
+3. a window partitioned by bucket adds the running value inside each bucket.
 """
 
 from __future__ import annotations
@@ -12,15 +15,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART = "__range_id"
+_BUCKET = "__range_bucket"
 _AGGS = {"sum", "max"}
+_SAMPLES_PER_BUCKET = 64
+_SEED = 20240531
+
+
+def _bucket_count(df: DataFrame, buckets: int | None) -> int:
+    if buckets:
+        return max(1, int(buckets))
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+
 
+def range_bucket(df: DataFrame, order_cols: list[str], buckets: int) -> Column:
+    """Deterministic bucket id (0 .. buckets-1) increasing with the ``order_cols`` key.
 
-def _partition_count(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return max(1, int(partitions))
-    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    return max(1, int(conf))
+    Runs one small sampling job; only ``buckets * 64`` keys reach the driver.
+    """
+    key = F.struct(*[F.col(c) for c in order_cols])
+    if buckets <= 1:
+        return F.lit(0)
+    sample = (
+        df.select(key.alias("k"))
+        .orderBy(F.rand(_SEED))
+        .limit(buckets * _SAMPLES_PER_BUCKET)
+        .collect()
+    )
+    keys = sorted(tuple(r["k"]) for r in sample)
+    if not keys:
+        return F.lit(0)
+    step = len(keys) / buckets
+    bounds = sorted({keys[int(i * step)] for i in range(1, buckets) if int(i * step) < len(keys)})
+    if not bounds:
+        return F.lit(0)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    literal = F.array(
+        *[F.struct(*[F.lit(v).cast(types[c]).alias(c) for v, c in zip(b, order_cols)]) for b in bounds]
+    )
+    return F.size(F.filter(literal, lambda b: b <= key))
 
 
 def running_aggregates(
@@ -33,35 +65,33 @@ def running_aggregates(
     """Add one column per entry of ``values``: ``name -> (value column, 'sum' | 'max')``.
 
     The result for a row aggregates ``value`` over all rows before it in ``order_cols`` order
-    (and the row itself when ``inclusive``). Order columns must identify rows uniquely. Sums of
-    nothing are 0; maxima of nothing are null.
+    (and the row itself when ``inclusive``). Order columns must identify rows uniquely and be
+    non-null. Sums of nothing are 0; maxima of nothing are null.
     """
     for _, how in values.values():
         if how not in _AGGS:
             raise ValueError(f"unsupported running aggregate {how!r}")
-    n = _partition_count(df, partitions)
+    n = _bucket_count(df, partitions)
     value_cols = {f"__v_{name}": (F.col(c) if isinstance(c, str) else c) for name, (c, _) in values.items()}
-    ranged = (
-        df.select("*", *[c.alias(k) for k, c in value_cols.items()])
-        .repartitionByRange(n, *order_cols)
-        .withColumn(_PART, F.spark_partition_id())
-    )
+    bucketed = df.select("*", *[c.alias(k) for k, c in value_cols.items()]).withColumn(
+        _BUCKET, range_bucket(df, order_cols, n)
+    ).repartitionByRange(n, _BUCKET)
 
     def agg(how: str, col: str) -> Column:
         return F.sum(col) if how == "sum" else F.max(col)
 
-    totals = ranged.groupBy(_PART).agg(
+    totals = bucketed.groupBy(_BUCKET).agg(
         *[agg(how, f"__v_{name}").alias(f"__t_{name}") for name, (_, how) in values.items()]
     )
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        _PART,
+        _BUCKET,
         *[agg(how, f"__t_{name}").over(before).alias(f"__o_{name}") for name, (_, how) in values.items()],
     )
-    upto = Window.partitionBy(_PART).orderBy(*order_cols).rowsBetween(
+    upto = Window.partitionBy(_BUCKET).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow if inclusive else -1
     )
-    joined = ranged.join(F.broadcast(offsets), _PART, "left")
+    joined = bucketed.join(F.broadcast(offsets), _BUCKET, "left")
     out_cols = []
     for name, (_, how) in values.items():
         inside = agg(how, f"__v_{name}").over(upto)
@@ -70,5 +100,4 @@ def running_aggregates(
             out_cols.append((F.coalesce(offset, F.lit(0)) + F.coalesce(inside, F.lit(0))).alias(name))
         else:
             out_cols.append(F.greatest(offset, inside).alias(name))
-    keep = [c for c in df.columns]
-    return joined.select(*keep, *out_cols)
+    return joined.select(*df.columns, *out_cols)

@@ -172,3 +172,24 @@ def prepare_purchases_in_currencies(
     return fanned.join(groups, "article_id", "left").select(
         "row_num", "t_dat", "month", "customer_id", "article_id", "price", "product_group_name", "dm_currency"
     )
+
+
+def flag_late_rows(purchases: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Distinct purchase rows with ``copies`` (how often each was sent), the parsed ``day`` and
+    ``late``: the day is earlier than the day of some row with a smaller ``row_num``.
+
+    The running maximum of earlier days is computed over ``row_num`` order without a global
+    window (see :mod:`martlet.operators.ordering`).
+    """
+    from martlet.operators.ordering import running_aggregates
+
+    cols = purchases.columns
+    grouped = purchases.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).withColumn(
+        "day", dates.parse_day("t_dat")
+    )
+    running = running_aggregates(
+        grouped, ["row_num"], {"earlier_max": ("day", "max")}, inclusive=False, partitions=partitions
+    )
+    return running.withColumn(
+        "late", F.coalesce(F.col("day") < F.col("earlier_max"), F.lit(False))
+    ).drop("earlier_max")
