@@ -227,3 +227,32 @@ def run_loyalty_step(
     marts.write_loyalty_mart(store, prev_mart, prev_date, level - 1)
     state = marts.read_loyalty_mart(store, prev_date, normalize_currency(dm_currency), level - 1).select(*STATE_COLUMNS)
     return loyalty_step(purchases, day, state)
+
+
+# ---------------------------------------------------------------------------------------------
+# Late purchases
+
+
+def refresh_touched_months(
+    store: MartStore,
+    purchases: DataFrame,
+    articles: DataFrame,
+    customers: DataFrame,
+    new_rows: DataFrame,
+    dm_currency: str,
+) -> DataFrame:
+    """Rebuild exactly the stored currency marts of the months ``new_rows`` touch (rows with a
+    readable day), from ``purchases`` (which already holds the new rows), leaving every other
+    month alone. Returns ``month, rows``: each rebuilt month with its mart's row count."""
+    currency = normalize_currency(dm_currency)
+    day = dates.parse_day("t_dat")
+    touched = [
+        r[0] for r in new_rows.where(day.isNotNull()).select(dates.month_start(day)).distinct().collect()
+    ]
+    if not touched:
+        return store.spark.createDataFrame([], "month date, rows bigint")
+    marts.write_currency_marts(store, marts.currency_marts(purchases, articles, customers, touched, currency))
+    rebuilt = marts.read_currency_marts(store, [m.strftime("%Y-%m") for m in touched], currency)
+    return rebuilt.groupBy(F.to_date(F.concat("part_date", F.lit("-01"))).alias("month")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
