@@ -54,6 +54,19 @@ def rate_for(rates: Column, currency: str) -> Column:
     )
 
 
+def rate_in_text(text: Column, currency: str) -> Column:
+    """Rate of ``currency`` read straight from the rate text (the last entry for a repeated key):
+    1.0 when the key is absent, null when the text does not read. Equal to
+    ``rate_for(rate_map(text), currency)`` without rebuilding the whole map."""
+    raw = F.from_json(normalized_rate_text(text), "map<string,double>")
+    matches = F.filter(F.map_entries(raw), lambda e: e["key"] == F.lit(currency))
+    return (
+        F.when(raw.isNull(), F.lit(None).cast("double"))
+        .when(F.size(matches) == 0, F.lit(1.0))
+        .otherwise(F.element_at(matches, -1)["value"])
+    )
+
+
 def to_amount(value: Column) -> Column:
     """Exact decimal(38,20) of a double (null when it does not fit)."""
     return value.try_cast(AMOUNT_TYPE)
@@ -61,4 +74,4 @@ def to_amount(value: Column) -> Column:
 
 def converted_price(price: Column, rate_text: Column, currency: str) -> Column:
     """Price times the row's rate for ``currency`` in double precision, then decimal(38,20)."""
-    return to_amount(price.cast("double") * rate_for(rate_map(rate_text), currency))
+    return to_amount(price.cast("double") * rate_in_text(rate_text, currency))

@@ -7,15 +7,24 @@ from pyspark.sql import functions as F
 # tab..carriage return, 0x1c-0x1f, space, next line, no-break space, ogham space mark,
 # en quad..hair space, line and paragraph separators, narrow no-break space,
 # medium mathematical space and ideographic space.
-WHITESPACE_RUN = "[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+"
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # What survives normalisation: lower-case ASCII letters, the space and the apostrophe.
 NON_WORD_CHARS = "[^a-z ']"
 
 
 def collapse_whitespace_lower(text: Column) -> Column:
-    """Each whitespace run becomes one space, then lower-case; nothing is trimmed."""
-    return F.lower(F.regexp_replace(text, WHITESPACE_RUN, " "))
+    """Each whitespace run becomes one space, then lower-case; nothing is trimmed.
+
+    Every whitespace character is first mapped to a plain space (a per-character table lookup),
+    then runs of spaces are collapsed, which is the same as collapsing runs of mixed whitespace.
+    """
+    spaced = F.translate(text, WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
+    return F.lower(F.regexp_replace(spaced, " {2,}", " "))
 
 
 def strip_non_letters(text: Column) -> Column:

@@ -61,26 +61,34 @@ def running_aggregates(
     values: dict[str, tuple[str | Column, str]],
     inclusive: bool = True,
     partitions: int | None = None,
+    summary_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per entry of ``values``: ``name -> (value column, 'sum' | 'max')``.
 
     The result for a row aggregates ``value`` over all rows before it in ``order_cols`` order
     (and the row itself when ``inclusive``). Order columns must identify rows uniquely and be
     non-null. Sums of nothing are 0; maxima of nothing are null.
+
+    ``summary_source``, when given, is a cheaper frame with the same order and value columns
+    and the same per-bucket aggregates (e.g. the raw rows behind a de-duplicated ``df`` for a
+    maximum); the key sample and the bucket summaries are read from it instead of ``df``.
     """
     for _, how in values.values():
         if how not in _AGGS:
             raise ValueError(f"unsupported running aggregate {how!r}")
     n = _bucket_count(df, partitions)
+    source = df if summary_source is None else summary_source
+    bucket = range_bucket(source, order_cols, n)
     value_cols = {f"__v_{name}": (F.col(c) if isinstance(c, str) else c) for name, (c, _) in values.items()}
     bucketed = df.select("*", *[c.alias(k) for k, c in value_cols.items()]).withColumn(
-        _BUCKET, range_bucket(df, order_cols, n)
+        _BUCKET, bucket
     ).repartitionByRange(n, _BUCKET)
+    summarized = source.select(*[c.alias(k) for k, c in value_cols.items()], bucket.alias(_BUCKET))
 
     def agg(how: str, col: str) -> Column:
         return F.sum(col) if how == "sum" else F.max(col)
 
-    totals = bucketed.groupBy(_BUCKET).agg(
+    totals = summarized.groupBy(_BUCKET).agg(
         *[agg(how, f"__v_{name}").alias(f"__t_{name}") for name, (_, how) in values.items()]
     )
     before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)

@@ -187,8 +187,10 @@ def flag_late_rows(purchases: DataFrame, partitions: int | None = None) -> DataF
     grouped = purchases.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).withColumn(
         "day", dates.parse_day("t_dat")
     )
+    raw_days = purchases.select("row_num", dates.parse_day("t_dat").alias("day"))
     running = running_aggregates(
-        grouped, ["row_num"], {"earlier_max": ("day", "max")}, inclusive=False, partitions=partitions
+        grouped, ["row_num"], {"earlier_max": ("day", "max")}, inclusive=False, partitions=partitions,
+        summary_source=raw_days,
     )
     return running.withColumn(
         "late", F.coalesce(F.col("day") < F.col("earlier_max"), F.lit(False))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.text import adjacent_pairs, normalize_text, pair_text, split_tokens
 from martlet.operators.ordering import running_aggregates
+from martlet.sources.workspace import ensure_checkpoint_dir
 
 ORDER = ["path", "member_index"]
 
@@ -61,7 +62,11 @@ def document_bigram_counts(tokenized: DataFrame, keep_empty: bool = True) -> Dat
 def edge_layout(tokenized: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per document, in corpus order: token count ``n``, edge tokens and the running values
     ``g`` (split documents so far, inclusive) and ``interior_before`` (interior tokens of
-    earlier documents)."""
+    earlier documents).
+
+    The layout is one small row per document and feeds several branches (seams, edge pairs,
+    positions), so it is checkpointed to the shared checkpoint folder once computed.
+    """
     n = F.size("tokens")
     edges = tokenized.select(
         *ORDER,
@@ -80,7 +85,9 @@ def edge_layout(tokenized: DataFrame, partitions: int | None = None) -> DataFram
         inclusive=True,
         partitions=partitions,
     )
-    return running.withColumn("interior_before", F.col("interior_upto") - F.col("interior")).drop("interior_upto")
+    layout = running.withColumn("interior_before", F.col("interior_upto") - F.col("interior")).drop("interior_upto")
+    ensure_checkpoint_dir(tokenized.sparkSession)
+    return layout.checkpoint(eager=True)
 
 
 def seams(layout: DataFrame) -> DataFrame:

@@ -150,7 +150,7 @@ def offer_eligibility(customers: DataFrame) -> DataFrame:
 def converted_prices(purchases: DataFrame, dm_currency: str = "USD") -> DataFrame:
     currency = cur.normalize_currency(dm_currency)
     rows = distinct_purchases(purchases, ["row_num", "price", "current_exchange_rate"])
-    rate = cur.rate_for(cur.rate_map(F.col("current_exchange_rate")), currency)
+    rate = cur.rate_in_text(F.col("current_exchange_rate"), currency)
     return rows.select(
         "row_num",
         rate.alias("rate"),

@@ -110,10 +110,17 @@ def corpus_totals(members: DataFrame) -> DataFrame:
 # Archives -> staged members
 
 
-def stage_members(spark: SparkSession, archives: DataFrame, run_dir: str) -> tuple[DataFrame, DataFrame]:
+def stage_members(
+    spark: SparkSession, archives: DataFrame, run_dir: str, partitions: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Unpack every archive once, write decoded members and the quarantine under ``run_dir``,
-    and return both read back from there."""
-    unpacked = unpack_archives(archives)
+    and return both read back from there.
+
+    Members are spread over ``partitions`` files (default: the session's shuffle partitions) by
+    hashing their key, so that tokenising does not follow the archives' uneven sizes.
+    """
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    unpacked = unpack_archives(archives).repartition(n, "path", "member_index")
     unpacked.write.mode("overwrite").parquet(f"{run_dir}/unpacked")
     staged = spark.read.parquet(f"{run_dir}/unpacked")
     text = text_members(staged)
