@@ -116,6 +116,13 @@ def first_month_index(purchases: DataFrame) -> int | None:
     return None if row is None or row["min_date"] is None else dates.to_index(row["min_date"])
 
 
+def day_bounds(purchases: DataFrame) -> tuple[dt.date | None, dt.date | None]:
+    """Earliest and latest readable purchase day, from one aggregate over the day column."""
+    day = dates.parse_day("t_dat")
+    row = purchases.select(day.alias("d")).agg(F.min("d").alias("lo"), F.max("d").alias("hi")).first()
+    return (None, None) if row is None else (row["lo"], row["hi"])
+
+
 def last_month_end(purchases: DataFrame) -> dt.date | None:
     """Last day of the latest month holding a readable purchase day."""
     row = purchases.select(F.max(dates.parse_day("t_dat")).alias("d")).first()

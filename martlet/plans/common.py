@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.functions.dates import as_date
-from martlet.operators.purchases import last_month_end
+from martlet.functions import dates
+from martlet.operators.purchases import day_bounds, last_month_end
 from martlet.sources import tables
 
 # Defaults of the runnable jobs: report in euros with a three-month loyalty window.
@@ -27,3 +28,17 @@ def resolve_part_date(purchases: DataFrame, part_date: dt.date | str | None) ->
     if found is None:
         raise ValueError("purchases hold no readable day; pass part_date explicitly")
     return found
+
+
+def resolve_part_date_and_first_month(
+    purchases: DataFrame, part_date: dt.date | str | None
+) -> tuple[dt.date, int | None]:
+    """The report date (as :func:`resolve_part_date`) and the month index of the earliest
+    readable purchase day, from a single scan of the day column."""
+    first, last = day_bounds(purchases)
+    first_index = None if first is None else dates.to_index(first)
+    if part_date is not None:
+        return as_date(part_date), first_index
+    if last is None:
+        raise ValueError("purchases hold no readable day; pass part_date explicitly")
+    return dates.month_end(dates.to_index(last)), first_index

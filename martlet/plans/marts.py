@@ -28,7 +28,13 @@ from martlet.operators.purchases import (
     prepare_purchases,
     prepare_purchases_in_currencies,
 )
-from martlet.plans.common import DEFAULT_CURRENCY, DEFAULT_LOYALTY_LEVEL, load, resolve_part_date
+from martlet.plans.common import (
+    DEFAULT_CURRENCY,
+    DEFAULT_LOYALTY_LEVEL,
+    load,
+    resolve_part_date,
+    resolve_part_date_and_first_month,
+)
 from martlet.sources.csv import read_csv, write_csv
 from martlet.sources.store import MartStore
 from martlet.sources.workspace import new_run_dir
@@ -352,10 +358,11 @@ def run_loyalty_mart(
     if loyalty_level < 1:
         raise ValueError("loyalty_level must be at least 1")
     purchases, articles, customers = load(spark, tables_dir, "purchases", "articles", "customers")
-    day = resolve_part_date(purchases, part_date)
+    day, first_index = resolve_part_date_and_first_month(purchases, part_date)
     currency = normalize_currency(dm_currency)
     store = loyalty_store(spark, store_dir or new_run_dir(spark, "loyalty_marts"))
-    write_loyalty_mart(store, loyalty_mart(purchases, articles, customers, day, currency, loyalty_level), day, loyalty_level)
+    mart = loyalty_mart(purchases, articles, customers, day, currency, loyalty_level, first_index)
+    write_loyalty_mart(store, mart, day, loyalty_level)
     return read_loyalty_mart(store, day, currency, loyalty_level)
 
 
@@ -381,6 +388,6 @@ def run_offer_list(
     loyalty_level: int = DEFAULT_LOYALTY_LEVEL,
 ) -> DataFrame:
     purchases, articles, customers = load(spark, tables_dir, "purchases", "articles", "customers")
-    day = resolve_part_date(purchases, part_date)
-    mart = loyalty_mart(purchases, articles, customers, day, dm_currency, loyalty_level)
+    day, first_index = resolve_part_date_and_first_month(purchases, part_date)
+    mart = loyalty_mart(purchases, articles, customers, day, dm_currency, loyalty_level, first_index)
     return offer_list(mart, customers)

@@ -79,31 +79,27 @@ def top_terms(counts: DataFrame, term: str, k: int = 20) -> DataFrame:
 
 
 def corpus_totals(members: DataFrame) -> DataFrame:
-    """One row per boundary mode: tokens, distinct tokens, empty tokens, pairs and documents."""
+    """One row per boundary mode: tokens, distinct tokens, empty tokens, pairs and documents.
+
+    Document-level totals enter as scalar subqueries (one aggregate row each)."""
     tokenized = tok.with_tokens(members)
-    docs = tokenized.agg(
-        F.count(F.lit(1)).alias("documents"),
-        F.coalesce(F.sum(F.size("tokens")), F.lit(0)).cast("long").alias("tokens"),
-    )
+    docs = tokenized.agg(F.count(F.lit(1)).alias("documents"), F.sum(F.size("tokens")).alias("tokens"))
+    documents = docs.select(F.col("documents").cast("long")).scalar()
+    doc_pairs = docs.select(F.coalesce(F.col("tokens") - F.col("documents"), F.lit(0)).cast("long")).scalar()
 
-    def summary(counts: DataFrame, mode: str) -> DataFrame:
+    def summary(counts: DataFrame, mode: str, pairs) -> DataFrame:
+        total = F.coalesce(F.sum("count"), F.lit(0)).cast("long")
         return counts.agg(
             F.lit(mode).alias("mode"),
-            F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("total_words"),
+            total.alias("total_words"),
             F.count(F.lit(1)).alias("distinct_words"),
             F.coalesce(F.sum(F.when(F.col("word") == "", F.col("count"))), F.lit(0)).cast("long").alias("empty_words"),
-        )
-
-    concat = summary(word_counts(members, "concat"), "concat")
-    document = summary(tok.document_word_counts(tokenized, True), "document")
-    both = concat.unionByName(document).crossJoin(F.broadcast(docs))
-    pairs = F.when(
-        F.col("mode") == "concat", F.greatest(F.col("total_words") - 1, F.lit(0))
-    ).otherwise(F.col("tokens") - F.col("documents"))
-    return both.select(
-        "mode", "total_words", "distinct_words", "empty_words", pairs.cast("long").alias("total_bigrams"),
-        F.col("documents").cast("long").alias("documents"),
-    )
+        ).select("mode", "total_words", "distinct_words", "empty_words", pairs.alias("total_bigrams"),
+                 documents.alias("documents"))
+
+    concat = summary(word_counts(members, "concat"), "concat", F.greatest(F.col("total_words") - 1, F.lit(0)).cast("long"))
+    document = summary(tok.document_word_counts(tokenized, True), "document", doc_pairs)
+    return concat.unionByName(document)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -90,3 +90,13 @@ def test_csv_round_trip_keeps_spaces_and_empty_text(spark, scratch_dir):
     back = read_counts(spark, f"{scratch_dir}/counts", df.schema)
     assert sorted(back.collect(), key=lambda r: r["count"]) == sorted(df.collect(), key=lambda r: r["count"])
     assert read_csv(spark, f"{scratch_dir}/counts", df.schema).count() == 5
+
+
+def test_customer_and_article_ingest_counts(spark, small_dir):
+    customers, articles = load(spark, small_dir, "customers", "articles")
+    c = ingest.ingest_customers(customers)
+    counts = c.counts.first().asDict()
+    assert counts == {"read": customers.count(), "kept": customers.select("customer_id").distinct().count()}
+    assert all(r["reason"] == "unreadable age" for r in c.rejected.collect())
+    a = ingest.ingest_articles(articles).counts.first().asDict()
+    assert a["read"] == a["kept"] + a["rejected"]
