@@ -12,6 +12,21 @@ from pyspark.sql import functions as F
 
 MEMBER_SCHEMA = "path string, member_index int, member string, text string, error string"
 
+# The fixed schema of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def read_archive_files(spark, path: str) -> DataFrame:
+    """Zip files under ``path`` (recursively) as ``path, modification_time, length, content`` rows,
+    the same shape as a stored archive table. A single file is limited to 2 GiB by the source."""
+    return (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.zip")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
+    )
+
 
 def unpack_archives(archives: DataFrame) -> DataFrame:
     """All ``.txt`` members of ``(path, content)`` archive rows, with an ``error`` column that is

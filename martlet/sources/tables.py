@@ -6,7 +6,9 @@ zeros, rate dictionaries as text); typing happens in the operators so that every
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PURCHASES_SCHEMA = T.StructType(
@@ -76,10 +78,36 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a headed CSV export whose columns are all text and type it by name.
+
+    An unnamed first header cell (Spark names it ``_c0``) is taken as ``row_num`` when the
+    schema has one and the file does not. Columns are bound by header name, not position;
+    values that do not cast become null; columns the file lacks are null.
+    """
+    raw = spark.read.option("header", "true").csv(path)
+    present = set(raw.columns)
+    if "row_num" in schema.fieldNames() and "row_num" not in present and "_c0" in present:
+        raw = raw.withColumnRenamed("_c0", "row_num")
+        present = set(raw.columns)
+    return raw.select(
+        *[
+            (F.col(f.name).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table of ``tables_dir`` with its explicit schema (columns bound by name)."""
+    """Read table ``name`` of ``tables_dir`` with its explicit schema (columns bound by name):
+    ``<name>.parquet`` when present, else a headed CSV export ``<name>.csv``."""
     schema = SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(tables_dir, name)).select(*schema.fieldNames())
+    try:
+        return spark.read.schema(schema).parquet(table_path(tables_dir, name)).select(*schema.fieldNames())
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) or name == "text_archives":
+            raise
+    return read_raw_csv(spark, f"{tables_dir.rstrip('/')}/{name}.csv", schema)
 
 
 def read_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,10 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martlet.operators import tokens as tok
-from martlet.sources.archives import quarantined_members, text_members, unpack_archives
-
-# The fixed schema of Spark's binaryFile source.
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+from martlet.sources.archives import BINARY_FILE_SCHEMA, quarantined_members, text_members, unpack_archives
 
 
 def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
