@@ -153,7 +153,7 @@ def mart_all_currencies(
     return _monthly_columns(rows, F.lit(day.strftime("%Y-%m")), "dm_currency")
 
 
-def _loyalty_columns(rows: DataFrame, part_date: F.Column, currency: str) -> DataFrame:
+def _loyalty_columns(rows: DataFrame, part_date: F.Column, currency: str, *extra: str) -> DataFrame:
     offer = F.when(
         (F.col("customer_loyalty") == 1)
         & offer_eligible(F.col("club_member_status"), F.col("fashion_news_frequency")),
@@ -172,6 +172,7 @@ def _loyalty_columns(rows: DataFrame, part_date: F.Column, currency: str) -> Dat
         F.col("loyal_months_nr").cast("int").alias("loyal_months_nr"),
         F.col("customer_loyalty").cast("int").alias("customer_loyalty"),
         offer.cast("int").alias("offer"),
+        *extra,
     )
 
 
@@ -209,6 +210,49 @@ def loyalty_mart(
     return _loyalty_columns(rows, F.lit(day.isoformat()), currency)
 
 
+def loyalty_mart_levels(
+    purchases: DataFrame,
+    articles: DataFrame,
+    customers: DataFrame,
+    part_date: dt.date | str,
+    dm_currency: str = "USD",
+    levels: tuple[int, ...] = (1, 2, 3, 4, 5, 6),
+    first_index: int | None = None,
+) -> DataFrame:
+    """The loyalty mart of one month at several loyalty levels from one scan, with a
+    ``loyalty_level`` column: metrics are computed once and the streak once, capped at the
+    largest effective level, then fanned out per level (a fixed, small factor)."""
+    if not levels or min(levels) < 1:
+        raise ValueError("loyalty levels must be at least 1")
+    day = dates.as_date(part_date)
+    currency = normalize_currency(dm_currency)
+    if first_index is None:
+        first_index = first_month_index(purchases)
+    target = dates.to_index(day)
+    effective = {lvl: loy.effective_level(lvl, target, first_index) for lvl in levels}
+    prepared = prepare_purchases(purchases, articles, [day], dm_currency=currency)
+    metrics = buyer_metrics(prepared, ["customer_id"])
+    streaks = loy.capped_streaks(purchases, day, max(effective.values())).select(
+        "customer_id", F.col("loyal_months_nr").alias("streak")
+    )
+    per_level = F.explode(
+        F.array(*[F.struct(F.lit(lvl).alias("level"), F.lit(eff).alias("eff")) for lvl, eff in sorted(effective.items())])
+    )
+    fanned = (
+        metrics.join(streaks, "customer_id", "left")
+        .withColumn("streak", F.coalesce("streak", F.lit(1)))
+        .select("*", per_level.alias("lv"))
+        .select(
+            *metrics.columns,
+            F.col("lv")["level"].alias("loyalty_level"),
+            F.least("streak", F.col("lv")["eff"]).alias("loyal_months_nr"),
+            (F.col("streak") >= F.col("lv")["eff"]).cast("int").alias("customer_loyalty"),
+        )
+    )
+    rows = _with_customers(fanned, customers)
+    return _loyalty_columns(rows, F.lit(day.isoformat()), currency, "loyalty_level")
+
+
 def loyalty_history(
     purchases: DataFrame,
     articles: DataFrame,
@@ -383,6 +427,16 @@ def run_loyalty_history(
     return store.read().where(F.col("mart_level") == str(loyalty_level)).select(*LOYALTY_MART_SCHEMA.fieldNames())
 
 
+def run_loyalty_mart_levels(
+    spark: SparkSession, tables_dir: str, part_date=None, dm_currency: str = DEFAULT_CURRENCY,
+    levels: tuple[int, ...] = (1, 2, 3, 4, 5, 6),
+) -> DataFrame:
+    """One month's loyalty mart at loyalty levels 1 to 6, for choosing the offer threshold."""
+    purchases, articles, customers = load(spark, tables_dir, "purchases", "articles", "customers")
+    day, first_index = resolve_part_date_and_first_month(purchases, part_date)
+    return loyalty_mart_levels(purchases, articles, customers, day, dm_currency, levels, first_index)
+
+
 def run_offer_list(
     spark: SparkSession, tables_dir: str, part_date=None, dm_currency: str = DEFAULT_CURRENCY,
     loyalty_level: int = DEFAULT_LOYALTY_LEVEL,
