@@ -2,8 +2,8 @@
 
 A window with ``orderBy`` and no ``partitionBy`` puts every row in a single partition. Instead:
 
-1. a bounded random sample of the order keys (top ``samples`` rows by a seeded random value,
-   taken per task and merged) gives range boundaries, which become literals of the plan; every
+1. a seeded Bernoulli sample of the order keys, sized from a distributed count to about
+   ``96 x buckets`` keys, gives range boundaries, which become literals of the plan; every
    row's bucket is then a pure function of its key, identical on every evaluation and retry;
 2. each bucket is summarised (one row per bucket), the summaries' exclusive prefix is computed
    over that bounded table and broadcast back (its size is the bucket count, not the data);
@@ -30,17 +30,18 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
 def range_bucket(df: DataFrame, order_cols: list[str], buckets: int) -> Column:
     """Deterministic bucket id (0 .. buckets-1) increasing with the ``order_cols`` key.
 
-    Runs one small sampling job; only ``buckets * 64`` keys reach the driver.
+    Runs a count and a sampling job over the key columns; about ``buckets * 96`` keys reach
+    the driver, whatever the size of ``df``.
     """
     key = F.struct(*[F.col(c) for c in order_cols])
     if buckets <= 1:
         return F.lit(0)
-    sample = (
-        df.select(key.alias("k"))
-        .orderBy(F.rand(_SEED))
-        .limit(buckets * _SAMPLES_PER_BUCKET)
-        .collect()
-    )
+    keys_only = df.select(key.alias("k"))
+    rows = keys_only.count()
+    if rows == 0:
+        return F.lit(0)
+    fraction = min(1.0, 1.5 * buckets * _SAMPLES_PER_BUCKET / rows)
+    sample = keys_only.collect() if fraction >= 1.0 else keys_only.sample(False, fraction, _SEED).collect()
     keys = sorted(tuple(r["k"]) for r in sample)
     if not keys:
         return F.lit(0)
