@@ -35,7 +35,7 @@ def rate_map(text: Column) -> Column:
     A currency named twice keeps its last value (Spark's JSON reader keeps every entry, so the
     earlier duplicates are filtered out before the map is rebuilt).
     """
-    raw = F.from_json(normalized_rate_text(text), "map<string,double>")
+    raw = _parsed(text)
     entries = F.map_entries(raw)
     last_only = F.filter(
         entries,
@@ -44,7 +44,21 @@ def rate_map(text: Column) -> Column:
             lambda later: later["key"] == e["key"],
         ),
     )
-    return F.when(raw.isNull(), F.lit(None)).otherwise(F.map_from_entries(last_only))
+    return (
+        F.when(raw.isNull(), F.lit(None))
+        .when(_unique_keys(raw), raw)
+        .otherwise(F.map_from_entries(last_only))
+    )
+
+
+def _parsed(text: Column) -> Column:
+    return F.from_json(normalized_rate_text(text), "map<string,double>")
+
+
+def _unique_keys(raw: Column) -> Column:
+    """No currency named twice: the common case, answered without per-entry lambdas."""
+    keys = F.map_keys(raw)
+    return F.size(keys) == F.size(F.array_distinct(keys))
 
 
 def rate_for(rates: Column, currency: str) -> Column:
@@ -58,12 +72,18 @@ def rate_in_text(text: Column, currency: str) -> Column:
     """Rate of ``currency`` read straight from the rate text (the last entry for a repeated key):
     1.0 when the key is absent, null when the text does not read. Equal to
     ``rate_for(rate_map(text), currency)`` without rebuilding the whole map."""
-    raw = F.from_json(normalized_rate_text(text), "map<string,double>")
+    raw = _parsed(text)
     matches = F.filter(F.map_entries(raw), lambda e: e["key"] == F.lit(currency))
+    last_match = F.when(F.size(matches) == 0, F.lit(1.0)).otherwise(F.element_at(matches, -1)["value"])
     return (
         F.when(raw.isNull(), F.lit(None).cast("double"))
-        .when(F.size(matches) == 0, F.lit(1.0))
-        .otherwise(F.element_at(matches, -1)["value"])
+        .when(
+            _unique_keys(raw),
+            F.when(F.array_contains(F.map_keys(raw), currency), F.try_element_at(raw, F.lit(currency))).otherwise(
+                F.lit(1.0)
+            ),
+        )
+        .otherwise(last_match)
     )
 
 

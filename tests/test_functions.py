@@ -68,6 +68,12 @@ def test_rate_lookup_matches_python(spark):
         assert direct == got, currency
 
 
+def test_rate_named_with_null_value_gives_null(spark):
+    # Invented rate texts whose target currency carries null, once and repeated.
+    df = spark.createDataFrame([('{"EUR": null, "PLN": 4}',), ("{'eur': 1, 'EUR': null}",)], "t string")
+    assert [r[0] for r in df.select(cur.rate_in_text(F.col("t"), "EUR")).collect()] == [None, None]
+
+
 def test_rate_map_keeps_last_duplicate(spark):
     df = spark.createDataFrame([("{'usd': 1.12, 'USD': 1.10, 'pln': 4.4}",)], "t string")
     assert df.select(cur.rate_map(F.col("t"))).first()[0] == {"USD": 1.10, "PLN": 4.4}
