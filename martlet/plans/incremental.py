@@ -173,6 +173,20 @@ def loyalty_step(purchases: DataFrame, part_date: dt.date | str, previous: DataF
 # Runnable jobs (each run uses a fresh store unless one is given)
 
 
+def mart_store_inventory(store: MartStore) -> DataFrame:
+    """Stored marts with their row counts (one row per stored partition holding rows)."""
+    return store.inventory()
+
+
+def run_mart_store_inventory(spark: SparkSession, tables_dir: str, dm_currency: str = DEFAULT_CURRENCY, store_dir: str | None = None):
+    """Fill a store with the currency marts of every month, then list what it holds:
+    ``mart_month, mart_currency, rows``."""
+    purchases, articles, customers = load(spark, tables_dir, "purchases", "articles", "customers")
+    store = marts.currency_store(spark, store_dir or new_run_dir(spark, "currency_marts"))
+    marts.write_currency_marts(store, marts.currency_marts(purchases, articles, customers, None, dm_currency))
+    return mart_store_inventory(store)
+
+
 def run_missing_months(spark: SparkSession, tables_dir: str, part_date=None, dm_currency: str = DEFAULT_CURRENCY, store_dir: str | None = None):
     (purchases,) = load(spark, tables_dir, "purchases")
     store = marts.currency_store(spark, store_dir or new_run_dir(spark, "currency_marts"))
