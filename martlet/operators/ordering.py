@@ -19,6 +19,11 @@ _BUCKET = "__range_bucket"
 _AGGS = {"sum", "max"}
 _SAMPLES_PER_BUCKET = 64
 _SEED = 20240531
+# Rows one bucket may hold before more buckets are used than requested, up to MAX_BUCKETS.
+ROWS_PER_BUCKET = 20_000_000
+MAX_BUCKETS = 4096
+# Boundaries per group of the two-level boundary lookup.
+_GROUP = 64
 
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
@@ -27,33 +32,42 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def range_bucket(df: DataFrame, order_cols: list[str], buckets: int) -> Column:
-    """Deterministic bucket id (0 .. buckets-1) increasing with the ``order_cols`` key.
+def range_bucket(df: DataFrame, order_cols: list[str], buckets: int) -> tuple[Column, int]:
+    """Deterministic bucket id increasing with the ``order_cols`` key, and the bucket count.
 
     Runs a count and a sampling job over the key columns; about ``buckets * 96`` keys reach
-    the driver, whatever the size of ``df``.
+    the driver, whatever the size of ``df``. The count is raised so that no bucket is expected
+    to hold more than ``ROWS_PER_BUCKET`` rows.
     """
     key = F.struct(*[F.col(c) for c in order_cols])
-    if buckets <= 1:
-        return F.lit(0)
     keys_only = df.select(key.alias("k"))
     rows = keys_only.count()
-    if rows == 0:
-        return F.lit(0)
+    buckets = min(max(buckets, -(-rows // ROWS_PER_BUCKET)), MAX_BUCKETS)
+    if buckets <= 1 or rows == 0:
+        return F.lit(0), 1
     fraction = min(1.0, 1.5 * buckets * _SAMPLES_PER_BUCKET / rows)
     sample = keys_only.collect() if fraction >= 1.0 else keys_only.sample(False, fraction, _SEED).collect()
     keys = sorted(tuple(r["k"]) for r in sample)
     if not keys:
-        return F.lit(0)
+        return F.lit(0), 1
     step = len(keys) / buckets
     bounds = sorted({keys[int(i * step)] for i in range(1, buckets) if int(i * step) < len(keys)})
     if not bounds:
-        return F.lit(0)
+        return F.lit(0), 1
     types = {f.name: f.dataType for f in df.schema.fields}
-    literal = F.array(
-        *[F.struct(*[F.lit(v).cast(types[c]).alias(c) for v, c in zip(b, order_cols)]) for b in bounds]
-    )
-    return F.size(F.filter(literal, lambda b: b <= key))
+
+    def as_struct(b):
+        return F.struct(*[F.lit(v).cast(types[c]).alias(c) for v, c in zip(b, order_cols)])
+
+    groups = [bounds[i : i + _GROUP] for i in range(0, len(bounds), _GROUP)]
+    firsts = F.array(*[as_struct(g[0]) for g in groups])
+    nested = F.array(*[F.array(*[as_struct(b) for b in g]) for g in groups])
+    # Bucket = number of boundaries <= key: whole groups before the key's group, plus the
+    # boundaries <= key inside that group (at most 2 x 64 comparisons per row).
+    group = F.size(F.filter(firsts, lambda b: b <= key))
+    inside = F.size(F.filter(F.element_at(nested, F.greatest(group, F.lit(1))), lambda b: b <= key))
+    bucket = F.when(group == 0, F.lit(0)).otherwise((group - 1) * _GROUP + inside)
+    return bucket, len(bounds) + 1
 
 
 def running_aggregates(
@@ -79,7 +93,7 @@ def running_aggregates(
             raise ValueError(f"unsupported running aggregate {how!r}")
     n = _bucket_count(df, partitions)
     source = df if summary_source is None else summary_source
-    bucket = range_bucket(source, order_cols, n)
+    bucket, n = range_bucket(source, order_cols, n)
     value_cols = {f"__v_{name}": (F.col(c) if isinstance(c, str) else c) for name, (c, _) in values.items()}
     bucketed = df.select("*", *[c.alias(k) for k, c in value_cols.items()]).withColumn(
         _BUCKET, bucket

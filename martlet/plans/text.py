@@ -106,16 +106,29 @@ def corpus_totals(members: DataFrame) -> DataFrame:
 # Archives -> staged members
 
 
+# Compressed archive bytes per staged partition (about 128 MiB of text once unpacked).
+STAGED_BYTES_PER_PARTITION = 32 * 1024 * 1024
+
+
+def staged_partitions(spark: SparkSession, archives: DataFrame) -> int:
+    """Partitions for the unpacked members: enough that each holds a bounded amount of text."""
+    total = archives.agg(F.sum("length")).first()[0] or 0
+    by_size = -(-int(total) // STAGED_BYTES_PER_PARTITION)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), by_size, 1)
+
+
 def stage_members(
     spark: SparkSession, archives: DataFrame, run_dir: str, partitions: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Unpack every archive once, write decoded members and the quarantine under ``run_dir``,
     and return both read back from there.
 
-    Members are spread over ``partitions`` files (default: the session's shuffle partitions) by
-    hashing their key, so that tokenising does not follow the archives' uneven sizes.
+    Members are spread over ``partitions`` files by hashing their key, so that tokenising does not
+    follow the archives' uneven sizes. By default the count is the larger of the session's shuffle
+    partitions and the archives' total size over ``STAGED_BYTES_PER_PARTITION`` (compressed bytes;
+    text inflates a few times when unpacked).
     """
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = partitions or staged_partitions(spark, archives)
     unpacked = unpack_archives(archives).repartition(n, "path", "member_index")
     unpacked.write.mode("overwrite").parquet(f"{run_dir}/unpacked")
     staged = spark.read.parquet(f"{run_dir}/unpacked")
