@@ -41,12 +41,17 @@ class MartStore:
     def write(self, df: DataFrame, files_per_mart: int | None = None) -> None:
         """Replace the partitions present in ``df`` (which carries the partition columns).
 
-        ``files_per_mart`` bounds the files in each written partition by hashing rows on the
-        partition columns plus a spread key; None lets the upstream partitioning decide.
+        Rows are rebalanced on the partition columns first (adaptive execution then aims for
+        files of the advisory partition size and splits skewed marts), so a job writing many
+        months does not leave one small file per task and month. ``files_per_mart`` instead
+        fixes the number of files per written mart.
         """
         out = df.select(*self.full_schema.fieldNames())
         if files_per_mart:
-            out = out.repartition(files_per_mart * 4, *self.partition_cols)
+            spread = F.pmod(F.xxhash64(*self.schema.fieldNames()), F.lit(files_per_mart))
+            out = out.repartition(*[F.col(c) for c in self.partition_cols], spread)
+        else:
+            out = out.hint("rebalance", *self.partition_cols)
         writer = (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
