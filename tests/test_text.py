@@ -189,3 +189,79 @@ def test_heavy_hitters_bounds(spark, medium_dir):
     kth = sorted(exact.values(), reverse=True)[19]
     must = [w for w, c in exact.items() if c > kth + 2 * n / 201]
     assert set(must) <= set(approx)
+
+
+def _members_with_keys(archives):
+    out = []
+    for path, content in sorted(archives):
+        with zipfile.ZipFile(io.BytesIO(content)) as zf:
+            for index, info in enumerate(zf.infolist()):
+                if info.is_dir() or not info.filename.endswith(".txt"):
+                    continue
+                try:
+                    out.append((path, index, info.filename, zf.read(info).decode("utf-8")))
+                except UnicodeDecodeError:
+                    continue
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_extract_normalize_and_tokens_match_python(spark, scale):
+    archives = _sample_archives(scale)
+    expected = _members_with_keys(archives)
+    members = _members_df(spark, archives)
+    assert sorted(tuple(r) for r in members.collect()) == sorted(expected)
+    normalized = {(r["path"], r["member_index"]): r["normalized"] for r in text.normalized_documents(members).collect()}
+    assert normalized == {(p, i): _strip(_normalize(t)) for p, i, _, t in expected}
+    tokens = sorted((r["path"], r["member_index"], r["pos"], r["token"]) for r in text.document_tokens(members).collect())
+    assert tokens == sorted(
+        (p, i, pos, tok_) for p, i, _, t in expected for pos, tok_ in enumerate(_strip(_normalize(t)).split(" "))
+    )
+    pairs = Counter({r["bigram"]: r["count"] for r in text.bigram_counts(members, "document").collect()})
+    docs = brute_document_tokens(archives)
+    assert pairs == Counter(f"{a} {b}" for d in docs for a, b in zip(d, d[1:]))
+    no_empty = Counter({r["bigram"]: r["count"] for r in text.bigram_counts(members, "document", keep_empty=False).collect()})
+    kept = [[t for t in d if t] for d in docs]
+    assert no_empty == Counter(f"{a} {b}" for d in kept for a, b in zip(d, d[1:]))
+
+
+def brute_seams(archives):
+    """Fused tokens from character ranges: a member takes part in a token of the joined text
+    when its range [start, end] touches the token's range [a, stop] (stop = index of the space
+    that ends the token), which also counts members contributing an empty piece."""
+    docs = [_strip(_normalize(d)) for d in _members_py(archives)]
+    joined = "".join(docs)
+    spans, pos = [], 0
+    for d in docs:
+        spans.append((pos, pos + len(d)))
+        pos += len(d)
+    out, a = [], 0
+    for stop in [i for i, ch in enumerate(joined) if ch == " "] + [len(joined)]:
+        members = sum(1 for s, e in spans if s <= stop and e >= a)
+        if members > 1:
+            out.append((joined[a:stop], members))
+        a = stop + 1
+    return [(i, t, m) for i, (t, m) in enumerate(out)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_seams_match_character_ranges(spark, scale):
+    archives = _sample_archives(scale)
+    members = _members_df(spark, archives)
+    got = sorted((r["seam"], r["token"], r["members"]) for r in text.corpus_seams(members).collect())
+    assert got == brute_seams(archives)
+
+
+def test_seams_brute_force_agrees_on_edge_archives(spark):
+    archives = EDGE_ARCHIVES + MORE_EDGE_ARCHIVES
+    got = sorted((r["seam"], r["token"], r["members"]) for r in text.corpus_seams(_members_df(spark, archives)).collect())
+    assert got == brute_seams(archives)
+
+
+def test_top_words_match_brute_force(spark):
+    archives = _sample_archives("sf0.01")
+    members = _members_df(spark, archives)
+    counts = Counter(brute_concat_tokens(archives))
+    expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:20]
+    got = [(r["word"], r["count"]) for r in text.top_terms(text.word_counts(members, "concat"), "word", 20).orderBy("rank").collect()]
+    assert got == expected
