@@ -100,3 +100,16 @@ def test_customer_and_article_ingest_counts(spark, small_dir):
     assert all(r["reason"] == "unreadable age" for r in c.rejected.collect())
     a = ingest.ingest_articles(articles).counts.first().asDict()
     assert a["read"] == a["kept"] + a["rejected"]
+
+
+def test_ingest_jobs_write_count_reports(spark, small_dir, scratch_dir):
+    from martlet.plans import ingest as ingest_jobs
+
+    typed = ingest_jobs.run_purchases_ingest(spark, small_dir, output_dir=f"{scratch_dir}/p")
+    counts = spark.read.parquet(f"{scratch_dir}/p/counts").first().asDict()
+    assert counts["kept"] == typed.count()
+    assert spark.read.parquet(f"{scratch_dir}/p/quarantine").count() == counts["rejected"]
+    ingest_jobs.run_customers_ingest(spark, small_dir, output_dir=f"{scratch_dir}/c")
+    ingest_jobs.run_articles_ingest(spark, small_dir, output_dir=f"{scratch_dir}/a")
+    assert spark.read.parquet(f"{scratch_dir}/c/counts").count() == 1
+    assert spark.read.parquet(f"{scratch_dir}/a/counts").count() == 1
