@@ -16,7 +16,7 @@ converted AS (
     SELECT row_num, customer_id, date_trunc('month', d)::DATE AS month,
            CASE WHEN length(article_id) < 10 THEN lpad(article_id, 10, '0') ELSE article_id END AS article_id,
            CAST(CAST(price * (
-               CASE WHEN norm IS NULL OR NOT json_valid(norm) OR json_type(norm) <> 'OBJECT' THEN NULL
+               CASE WHEN norm IS NULL OR NOT json_valid(norm) OR NOT starts_with(ltrim(norm), '{') THEN NULL
                     WHEN regexp_extract(norm, '.*"EUR"\s*:\s*([-+0-9.eE]+)', 1) = '' THEN 1.0
                     ELSE CAST(regexp_extract(norm, '.*"EUR"\s*:\s*([-+0-9.eE]+)', 1) AS DOUBLE) END
            ) AS VARCHAR) AS DECIMAL(38, 20)) AS price

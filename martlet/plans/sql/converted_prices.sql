@@ -4,7 +4,7 @@ WITH rows AS (
 ),
 rated AS (
     SELECT row_num, price,
-           CASE WHEN norm IS NULL OR NOT json_valid(norm) OR json_type(norm) <> 'OBJECT' THEN NULL
+           CASE WHEN norm IS NULL OR NOT json_valid(norm) OR NOT starts_with(ltrim(norm), '{') THEN NULL
                 WHEN regexp_extract(norm, '.*"EUR"\s*:\s*([-+0-9.eE]+)', 1) = '' THEN 1.0
                 ELSE CAST(regexp_extract(norm, '.*"EUR"\s*:\s*([-+0-9.eE]+)', 1) AS DOUBLE) END AS rate
     FROM rows

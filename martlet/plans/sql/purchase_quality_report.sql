@@ -21,7 +21,7 @@ SELECT date_trunc('month', r.d)::DATE AS month,
        count(*) FILTER (WHERE r.customer_id IS NULL) AS null_customer,
        count(*) FILTER (WHERE r.article_id IS NULL) AS null_article,
        count(*) FILTER (WHERE r.price IS NULL) AS null_price,
-       count(*) FILTER (WHERE r.norm IS NULL OR NOT json_valid(r.norm) OR json_type(r.norm) <> 'OBJECT') AS unknown_rate,
+       count(*) FILTER (WHERE r.norm IS NULL OR NOT json_valid(r.norm) OR NOT starts_with(ltrim(r.norm), '{')) AS unknown_rate,
        count(*) FILTER (WHERE r.d < e.prev_max) AS late
 FROM raw r JOIN earlier e ON e.row_num = r.row_num JOIN copies c ON c.row_num = r.row_num
 GROUP BY ALL

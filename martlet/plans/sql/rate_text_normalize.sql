@@ -5,7 +5,7 @@ WITH texts AS (
     FROM purchases WHERE current_exchange_rate IS NOT NULL GROUP BY current_exchange_rate
 )
 SELECT current_exchange_rate, norm AS normalized,
-       CASE WHEN json_valid(norm) AND json_type(norm) = 'OBJECT' THEN
+       CASE WHEN json_valid(norm) AND starts_with(ltrim(norm), '{') THEN
            map_from_entries(list_filter(
                list_transform(json_keys(norm), lambda k, i: {'key': k, 'value': CAST(regexp_extract_all(norm, ':\s*([-+0-9.eE]+)', 1)[i] AS DOUBLE)}),
                lambda e, i: NOT list_contains(json_keys(norm)[i + 1:], e.key)))
