@@ -145,9 +145,19 @@ def _members(spark: SparkSession, tables_dir: str, job: str) -> tuple[DataFrame,
     return members, run_dir
 
 
+def spread_if_narrow(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Spread documents over the cluster's cores when the scan yields fewer tasks than that
+    (e.g. one large row group); tokenising is per-row work that parallelises fully. A scan that
+    already has enough splits is left as it is, so large tables pay no extra shuffle."""
+    cores = spark.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < cores:
+        return docs.repartition(cores)
+    return docs
+
+
 def _documents_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     (documents,) = load(spark, tables_dir, "documents")
-    return documents.where(F.col("text").isNotNull())
+    return spread_if_narrow(spark, documents.where(F.col("text").isNotNull()).select("doc_id", "text"))
 
 
 # ---------------------------------------------------------------------------------------------
