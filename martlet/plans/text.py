@@ -110,11 +110,14 @@ def corpus_totals(members: DataFrame) -> DataFrame:
 STAGED_BYTES_PER_PARTITION = 32 * 1024 * 1024
 
 
-def staged_partitions(spark: SparkSession, archives: DataFrame) -> int:
-    """Partitions for the unpacked members: enough that each holds a bounded amount of text."""
+def staged_partitions(spark: SparkSession, archives: DataFrame) -> int | None:
+    """Partitions for the unpacked members when the archives' size calls for more than the
+    session's shuffle partitions; None when the default (which adaptive execution may coalesce
+    for small inputs) already bounds each partition's text."""
     total = archives.agg(F.sum("length")).first()[0] or 0
     by_size = -(-int(total) // STAGED_BYTES_PER_PARTITION)
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), by_size, 1)
+    default = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return by_size if by_size > default else None
 
 
 def stage_members(
@@ -129,7 +132,9 @@ def stage_members(
     text inflates a few times when unpacked).
     """
     n = partitions or staged_partitions(spark, archives)
-    unpacked = unpack_archives(archives).repartition(n, "path", "member_index")
+    keys = ["path", "member_index"]
+    unpacked = unpack_archives(archives)
+    unpacked = unpacked.repartition(n, *keys) if n else unpacked.repartition(*keys)
     unpacked.write.mode("overwrite").parquet(f"{run_dir}/unpacked")
     staged = spark.read.parquet(f"{run_dir}/unpacked")
     text = text_members(staged)
