@@ -48,8 +48,15 @@ def pair_text(left: Column, right: Column) -> Column:
 
 
 def adjacent_pairs(tokens: Column) -> Column:
-    """Array of bigram texts of adjacent tokens inside one array."""
+    """Array of ``(a, b)`` structs of adjacent tokens inside one array (empty below two tokens).
+
+    Explode it and join the fields with :func:`pair_text`; ``arrays_zip`` keeps the pairing in
+    generated code, where a per-pair lambda would be interpreted.
+    """
     n = F.size(tokens)
-    return F.when(n < 2, F.array().cast("array<string>")).otherwise(
-        F.zip_with(F.slice(tokens, 1, n - 1), F.slice(tokens, 2, n - 1), pair_text)
-    )
+    return F.arrays_zip(F.slice(tokens, 1, n - 1).alias("a"), F.slice(tokens, 2, n - 1).alias("b"))
+
+
+def pair_rows(pairs: Column) -> tuple[Column, Column]:
+    """(explode expression, bigram text expression over its alias ``pair``)."""
+    return F.explode(pairs).alias("pair"), pair_text(F.col("pair")["a"], F.col("pair")["b"])

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.functions.text import adjacent_pairs, normalize_text, pair_text, split_tokens
+from martlet.functions.text import adjacent_pairs, normalize_text, pair_rows, pair_text, split_tokens
 from martlet.operators.ordering import running_aggregates
 from martlet.sources.workspace import ensure_checkpoint_dir
 
@@ -55,7 +55,8 @@ def document_word_counts(tokenized: DataFrame, keep_empty: bool = True) -> DataF
 
 def document_bigram_counts(tokenized: DataFrame, keep_empty: bool = True) -> DataFrame:
     """Adjacent pair frequencies inside each document only."""
-    pairs = tokenized.select(F.explode(adjacent_pairs(_kept(F.col("tokens"), keep_empty))).alias("bigram"))
+    exploded, bigram = pair_rows(adjacent_pairs(_kept(F.col("tokens"), keep_empty)))
+    pairs = tokenized.select(exploded).select(bigram.alias("bigram"))
     return pairs.groupBy("bigram").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -64,8 +65,9 @@ def edge_layout(tokenized: DataFrame, partitions: int | None = None) -> DataFram
     ``g`` (split documents so far, inclusive) and ``interior_before`` (interior tokens of
     earlier documents).
 
-    The layout is one small row per document and feeds several branches (seams, edge pairs,
-    positions), so it is checkpointed to the shared checkpoint folder once computed.
+    The edge rows (one small row per document) are checkpointed before the running counts, so the
+    text is tokenised once for them, and the finished layout, which feeds several branches
+    (seams, edge pairs, positions), is checkpointed again; both go to the shared checkpoint folder.
     """
     n = F.size("tokens")
     edges = tokenized.select(
@@ -78,6 +80,8 @@ def edge_layout(tokenized: DataFrame, partitions: int | None = None) -> DataFram
         (n >= 2).cast("long").alias("is_split"),
         F.greatest(n - 2, F.lit(0)).cast("long").alias("interior"),
     )
+    ensure_checkpoint_dir(tokenized.sparkSession)
+    edges = edges.checkpoint(eager=True)
     running = running_aggregates(
         edges,
         ORDER,
@@ -86,7 +90,6 @@ def edge_layout(tokenized: DataFrame, partitions: int | None = None) -> DataFram
         partitions=partitions,
     )
     layout = running.withColumn("interior_before", F.col("interior_upto") - F.col("interior")).drop("interior_upto")
-    ensure_checkpoint_dir(tokenized.sparkSession)
     return layout.checkpoint(eager=True)
 
 
@@ -149,7 +152,8 @@ def _edge_pairs(layout: DataFrame, seam_rows: DataFrame) -> DataFrame:
 def concat_bigrams(tokenized: DataFrame, layout: DataFrame, seam_rows: DataFrame) -> DataFrame:
     """Bigram texts of the joined corpus: interior pairs where they lie, plus the seam pairs."""
     n = F.size("tokens")
-    interior = tokenized.where(n >= 4).select(F.explode(adjacent_pairs(F.slice("tokens", 2, n - 2))).alias("bigram"))
+    exploded, bigram = pair_rows(adjacent_pairs(F.slice("tokens", 2, n - 2)))
+    interior = tokenized.where(n >= 4).select(exploded).select(bigram.alias("bigram"))
     edges = _edge_pairs(layout, seam_rows).select(pair_text(F.col("word"), F.col("next_word")).alias("bigram"))
     return interior.unionByName(edges)
 
