@@ -35,6 +35,28 @@ def group_month_revenue(purchases: DataFrame, articles: DataFrame, dm_currency:
     )
 
 
+def sales_channel_month_summary(purchases: DataFrame, dm_currency: str = "USD") -> DataFrame:
+    """Revenue, priced items, rows and distinct buyers per (month, sales channel) in one currency."""
+    currency = cur.normalize_currency(dm_currency)
+    day = dates.parse_day("t_dat")
+    rows = distinct_purchases(
+        purchases.where(day.isNotNull()),
+        ["row_num", "t_dat", "customer_id", "price", "current_exchange_rate", "sales_channel_id"],
+    )
+    priced = rows.select(
+        dates.month_start(dates.parse_day("t_dat")).alias("month"),
+        "sales_channel_id",
+        "customer_id",
+        cur.converted_price(F.col("price"), F.col("current_exchange_rate"), currency).alias("price"),
+    )
+    return priced.groupBy("month", "sales_channel_id").agg(
+        F.sum("price").alias("revenue"),
+        F.count("price").alias("items"),
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("customer_id").alias("buyers"),
+    )
+
+
 def age_band_month_summary(loyalty_rows: DataFrame) -> DataFrame:
     """Buyers, spend, loyal buyers and offers per (part_date, age band) of loyalty mart rows."""
     return loyalty_rows.groupBy("part_date", "customer_group_by_age").agg(
@@ -129,6 +151,11 @@ def run_group_month_revenue(spark: SparkSession, tables_dir: str, dm_currency: s
     return group_month_revenue(purchases, articles, dm_currency)
 
 
+def run_sales_channel_month_summary(spark: SparkSession, tables_dir: str, dm_currency: str = DEFAULT_CURRENCY):
+    (purchases,) = load(spark, tables_dir, "purchases")
+    return sales_channel_month_summary(purchases, dm_currency)
+
+
 def run_age_band_month_summary(
     spark: SparkSession, tables_dir: str, dm_currency: str = DEFAULT_CURRENCY, loyalty_level: int = DEFAULT_LOYALTY_LEVEL
 ):
