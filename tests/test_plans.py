@@ -55,3 +55,15 @@ def test_document_counts_have_no_ordering_step(spark, small_dir):
     text = plan_text(tok.document_bigram_counts(tok.with_tokens(documents)))
     assert "SinglePartition" not in text and "Window" not in text
     assert not any(node in text for node in PYTHON_NODES)
+
+
+def test_corpus_counts_after_staging_stay_in_the_jvm(spark, small_dir):
+    from martlet.plans import text
+
+    (archives,) = load(spark, small_dir, "text_archives")
+    members, _ = text.stage_members(spark, archives, f"{spark.conf.get('spark.checkpoint.dir')}/plan-stage")
+    for df in [text.word_counts(members, "concat"), text.bigram_counts(members, "concat"), text.next_word_pairs(members)]:
+        plan = plan_text(df)
+        assert not any(node in plan for node in PYTHON_NODES)
+        # The ordered running counts ran before the layout was checkpointed.
+        assert "SinglePartition" not in plan and "Window" not in plan
