@@ -96,8 +96,9 @@ def edge_layout(tokenized: DataFrame, partitions: int | None = None) -> DataFram
 def seams(layout: DataFrame) -> DataFrame:
     """``seam, token, members``: every seam of the joined corpus (seam 0 .. G).
 
-    A seam gathers the pieces of the documents between two split documents; its pieces are
-    exactly the characters of one output token, so the group is as large as that token.
+    A seam gathers the pieces of the documents between two split documents; the non-empty
+    pieces are exactly the characters of one output token, so the gathered list is bounded by
+    that token's length however many (empty) members the seam spans.
     An empty corpus has the single empty seam 0.
     """
     split_first = layout.where(F.col("n") >= 2).select(
@@ -106,13 +107,18 @@ def seams(layout: DataFrame) -> DataFrame:
     split_last = layout.where(F.col("n") >= 2).select(F.col("g").alias("seam"), *ORDER, F.col("last").alias("piece"))
     whole = layout.where(F.col("n") < 2).select(F.col("g").alias("seam"), *ORDER, F.col("first").alias("piece"))
     pieces = split_first.unionByName(split_last).unionByName(whole)
+    # Only non-empty pieces are gathered (empty ones add no characters but are counted), so a
+    # seam's gathered list is never longer than its own output token.
     gathered = pieces.groupBy("seam").agg(
-        F.sort_array(F.collect_list(F.struct(*ORDER, "piece"))).alias("parts")
+        F.sort_array(
+            F.collect_list(F.when(F.col("piece") != "", F.struct(*ORDER, "piece")))
+        ).alias("parts"),
+        F.count(F.lit(1)).alias("pieces"),
     )
     found = gathered.select(
         F.col("seam").cast("long").alias("seam"),
         F.array_join(F.transform("parts", lambda p: p["piece"]), "").alias("token"),
-        F.size("parts").cast("int").alias("members"),
+        F.col("pieces").cast("int").alias("members"),
     )
     spark = layout.sparkSession
     empty_corpus = spark.range(1).where(~layout.exists()).select(
