@@ -180,3 +180,19 @@ def test_loyalty_level_below_one_is_rejected(tables):
 def test_unknown_currency_reports_in_usd(tables):
     mart = marts.currency_mart(*tables, as_date("2020-01-31"), "GBP")
     assert {r["dm_currency"] for r in mart.collect()} == {"USD"}
+
+
+def test_incremental_restart_reuses_stored_months(spark, tables, scratch_dir):
+    import os
+
+    root = f"{scratch_dir}/store"
+    store = marts.loyalty_store(spark, root)
+    first = incremental.loyalty_month(*tables, dt.date(2019, 11, 30), "EUR", None)
+    marts.write_loyalty_mart(store, first, dt.date(2019, 11, 30), 1)
+    month_dir = os.path.join(root, "mart_date=2019-11-30", "mart_currency=EUR", "mart_level=1")
+    before = {f: os.stat(os.path.join(month_dir, f)).st_mtime_ns for f in os.listdir(month_dir)}
+    mart = incremental.loyalty_mart_incremental(*tables, "2020-01-31", "EUR", 3, store)
+    assert _rows(mart, LOYALTY_FIELDS) == EXPECTED_LOYALTY
+    after = {f: os.stat(os.path.join(month_dir, f)).st_mtime_ns for f in os.listdir(month_dir)}
+    assert after == before
+    assert store.stored_keys() == {("2019-11-30", "EUR", "1"), ("2019-12-31", "EUR", "2"), ("2020-01-31", "EUR", "3")}
