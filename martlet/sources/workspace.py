@@ -15,8 +15,9 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; fails when the session names none."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    """The shared folder named by ``spark.checkpoint.dir`` (or, failing that, the folder given to
+    ``SparkContext.setCheckpointDir``); fails when the session names neither."""
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder every executor can reach")
     return root.rstrip("/")

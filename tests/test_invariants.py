@@ -13,6 +13,7 @@ from martlet.plans import marts, text
 from martlet.plans.common import load
 from martlet.plans.components import converted_prices, customer_month_spend
 from tests.helpers import assert_same, duck, spark_rows
+from martlet.sources.workspace import shared_root
 
 SQL_DIR = Path(marts.__file__).resolve().parent / "sql"
 
@@ -52,7 +53,7 @@ def test_sort_merge_joins_give_the_same_marts(spark, small_dir):
 
 def test_word_counts_independent_of_partition_count(spark, small_dir):
     (archives,) = load(spark, small_dir, "text_archives")
-    root = spark.conf.get("spark.checkpoint.dir")
+    root = shared_root(spark)
     results = []
     for n in ["2", "9"]:
         with session_conf(spark, **{"spark.sql.shuffle.partitions": n}):

@@ -11,6 +11,7 @@ from martlet.operators import tokens as tok
 from martlet.plans import marts
 from martlet.plans.common import load
 from martlet.plans.reports import group_month_revenue
+from martlet.sources.workspace import shared_root
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas")
 
@@ -61,7 +62,7 @@ def test_corpus_counts_after_staging_stay_in_the_jvm(spark, small_dir):
     from martlet.plans import text
 
     (archives,) = load(spark, small_dir, "text_archives")
-    members, _ = text.stage_members(spark, archives, f"{spark.conf.get('spark.checkpoint.dir')}/plan-stage")
+    members, _ = text.stage_members(spark, archives, f"{shared_root(spark)}/plan-stage")
     for df in [text.word_counts(members, "concat"), text.bigram_counts(members, "concat"), text.next_word_pairs(members)]:
         plan = plan_text(df)
         assert not any(node in plan for node in PYTHON_NODES)

@@ -20,6 +20,7 @@ from martlet.plans import text
 from martlet.sources.archives import quarantined_members, text_members, unpack_archives
 from martlet.sources.tables import TEXT_ARCHIVES_SCHEMA
 from tests.conftest import data_dir
+from martlet.sources.workspace import shared_root
 
 
 def _members_py(archives):
@@ -140,7 +141,7 @@ def test_quarantine_lists_undecodable_members(spark):
 
 def test_sample_corpus_matches_brute_force(spark, medium_dir):
     archives = _sample_archives("sf0.01")
-    members, _ = text.stage_members(spark, text.load(spark, medium_dir, "text_archives")[0], f"{spark.conf.get('spark.checkpoint.dir')}/tests-stage")
+    members, _ = text.stage_members(spark, text.load(spark, medium_dir, "text_archives")[0], f"{shared_root(spark)}/tests-stage")
     tokens = brute_concat_tokens(archives)
     got = Counter({r["word"]: r["count"] for r in text.word_counts(members, "concat").collect()})
     assert got == Counter(tokens)
@@ -176,7 +177,7 @@ def test_top_terms_rank_ties_by_term(spark):
 
 
 def test_heavy_hitters_bounds(spark, medium_dir):
-    members, _ = text.stage_members(spark, text.load(spark, medium_dir, "text_archives")[0], f"{spark.conf.get('spark.checkpoint.dir')}/tests-hh")
+    members, _ = text.stage_members(spark, text.load(spark, medium_dir, "text_archives")[0], f"{shared_root(spark)}/tests-hh")
     tokenized = tok.with_tokens(members)
     exact = {r["word"]: r["count"] for r in tok.document_word_counts(tokenized).collect()}
     n = sum(exact.values())
