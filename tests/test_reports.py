@@ -42,3 +42,18 @@ def test_approx_spend_quantiles_rank_error(spark, medium_dir):
         upto = sum(1 for v in vs if v <= r["value"])
         target = r["p"] * n
         assert below - 0.01 * n - 1 <= target <= upto + 0.01 * n + 1
+
+
+def test_approx_top_words_job_within_bounds(spark, medium_dir):
+    from martlet.operators import tokens as tok
+    from martlet.plans import text
+
+    approx = {r["word"]: r["count"] for r in text.run_approx_top_words(spark, medium_dir).collect()}
+    members = text.run_text_archive_extract(spark, medium_dir)
+    exact = {r["word"]: r["count"] for r in tok.document_word_counts(tok.with_tokens(members)).collect()}
+    n = sum(exact.values())
+    assert 0 < len(approx) <= 20
+    for word, est in approx.items():
+        assert abs(exact[word] - est) <= 0.001 * n
+    kth = sorted(exact.values(), reverse=True)[min(19, len(exact) - 1)]
+    assert {w for w, c in exact.items() if c > kth + 0.002 * n} <= set(approx)
