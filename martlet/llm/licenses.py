@@ -59,10 +59,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     known = spark.createDataFrame([(s, k) for k, ss in SENTENCES.items() for s in ss], "sentence string, sentence_id string")
-    # A sentence ends at a line's end, or at a mark that white space follows; only one that names a licence term is normalised.
+    # A sentence ends at a line's end, or at a mark that white space follows.
     ends = "\\n|(?<=[.!?;:])\\s+"
-    row = F.monotonically_increasing_id().alias("row")
-    sentences = docs.where(F.col("text").isNotNull()).select("doc_id", row, F.posexplode(F.split("text", ends)).alias("place", "raw"))
+    rows = docs.where(F.col("text").isNotNull()).select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    sentences = rows.select("doc_id", "row", F.posexplode(F.split("text", ends)).alias("place", "raw"))
     hits = (
         sentences.select("doc_id", "row", "place", normalised(F.col("raw")).alias("sentence"))
         .join(F.broadcast(known), "sentence")
