@@ -52,7 +52,8 @@ def rate_map(text: Column) -> Column:
 
 
 def _parsed(text: Column) -> Column:
-    return F.from_json(normalized_rate_text(text), "map<string,double>")
+    # The JSON reader stops at the closing brace; text that goes on behind it does not read.
+    return F.when(F.rlike(text, F.lit("\\}\\s*$")), F.from_json(normalized_rate_text(text), "map<string,double>"))
 
 
 def _unique_keys(raw: Column) -> Column:

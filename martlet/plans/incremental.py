@@ -58,8 +58,9 @@ def currency_mart_backfill(
     if check_prev_dates:
         months += [r["prev_date"] for r in missing_months(purchases, day, currency, store).collect()]
     built = marts.currency_marts(purchases, articles, customers, months, currency)
-    marts.write_currency_marts(store, built)
-    return marts.read_currency_marts(store, [m.strftime("%Y-%m") for m in months], currency)
+    names = [m.strftime("%Y-%m") for m in months]
+    marts.write_currency_marts(store, built, names, currency)
+    return marts.read_currency_marts(store, names, currency)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -138,11 +139,13 @@ def loyalty_mart_incremental(
     dm_currency: str,
     loyalty_level: int,
     store: MartStore,
+    force: bool = False,
 ) -> DataFrame:
     """Build the chain's missing months oldest first (the target always), each from the previous
     chain month's stored state, and return the target month read back from the store.
 
-    A stop leaves the months already written in the store; a restart finds and reuses them.
+    A stop leaves the months already written in the store; a restart finds and reuses them. Every month
+    is stored under its last day. ``force`` rebuilds all of the chain, as late purchases require.
     """
     if loyalty_level < 1:
         raise ValueError("loyalty_level must be at least 1")
@@ -150,7 +153,7 @@ def loyalty_mart_incremental(
     currency = normalize_currency(dm_currency)
     level = loy.effective_level(loyalty_level, dates.to_index(day), first_month_index(purchases))
     chain = loyalty_chain(day, level)
-    stored = store.stored_keys(mart_currency=currency)
+    stored = set() if force else store.stored_keys(mart_currency=currency)
     for i, (month_date, k) in enumerate(chain):
         if k != level and (month_date.isoformat(), currency, str(k)) in stored:
             continue
@@ -159,8 +162,8 @@ def loyalty_mart_incremental(
             prev_date, prev_level = chain[i - 1]
             previous = marts.read_loyalty_mart(store, prev_date, currency, prev_level).select(*STATE_COLUMNS)
         month = loyalty_month(purchases, articles, customers, month_date, currency, previous)
-        marts.write_loyalty_mart(store, month, month_date, k)
-    return marts.read_loyalty_mart(store, day, currency, level)
+        marts.write_loyalty_mart(store, month, dates.month_end(dates.to_index(month_date)), k, currency)
+    return marts.read_loyalty_mart(store, dates.month_end(dates.to_index(day)), currency, level)
 
 
 def loyalty_step(purchases: DataFrame, part_date: dt.date | str, previous: DataFrame | None) -> DataFrame:
@@ -265,7 +268,10 @@ def refresh_touched_months(
     ]
     if not touched:
         return store.spark.createDataFrame([], "month date, rows bigint")
-    marts.write_currency_marts(store, marts.currency_marts(purchases, articles, customers, touched, currency))
+    marts.write_currency_marts(
+        store, marts.currency_marts(purchases, articles, customers, touched, currency),
+        [m.strftime("%Y-%m") for m in touched], currency,
+    )
     rebuilt = marts.read_currency_marts(store, [m.strftime("%Y-%m") for m in touched], currency)
     return rebuilt.groupBy(F.to_date(F.concat("part_date", F.lit("-01"))).alias("month")).agg(
         F.count(F.lit(1)).alias("rows")

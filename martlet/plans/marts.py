@@ -318,9 +318,15 @@ def loyalty_store(spark: SparkSession, root: str, fmt: str = "parquet") -> MartS
     return MartStore(spark, root, LOYALTY_MART_SCHEMA, LOYALTY_STORE_KEYS, fmt)
 
 
-def write_currency_marts(store: MartStore, marts: DataFrame) -> None:
+def write_currency_marts(
+    store: MartStore, marts: DataFrame, months: Iterable[str] | None = (), currency: str | None = None
+) -> None:
+    """Store the marts under their month and currency. The named ``months`` (None: all stored ones) of
+    ``currency`` are replaced even where the new marts hold no rows for them."""
+    replaced = store.stored_keys(mart_currency=currency) if months is None else [(m, currency) for m in months]
     store.write(
-        marts.withColumn("mart_month", F.col("part_date")).withColumn("mart_currency", F.col("dm_currency"))
+        marts.withColumn("mart_month", F.col("part_date")).withColumn("mart_currency", F.col("dm_currency")),
+        replaced=replaced,
     )
 
 
@@ -331,11 +337,15 @@ def read_currency_marts(store: MartStore, months: Iterable[str] | None, currency
     return rows.select(*CURRENCY_MART_SCHEMA.fieldNames())
 
 
-def write_loyalty_mart(store: MartStore, mart: DataFrame, mart_date: dt.date, level: int) -> None:
+def write_loyalty_mart(
+    store: MartStore, mart: DataFrame, mart_date: dt.date, level: int, currency: str | None = None
+) -> None:
+    """Store a mart under its date, currency and level; with ``currency`` given, an empty one too replaces the stored rows."""
     store.write(
         mart.withColumn("mart_date", F.lit(mart_date.isoformat()))
         .withColumn("mart_currency", F.col("dm_currency"))
-        .withColumn("mart_level", F.lit(str(level)))
+        .withColumn("mart_level", F.lit(str(level))),
+        replaced=[(mart_date.isoformat(), currency, str(level))] if currency else (),
     )
 
 
@@ -373,7 +383,9 @@ def run_currency_mart(
     day = resolve_part_date(purchases, part_date)
     currency = normalize_currency(dm_currency)
     store = currency_store(spark, store_dir or new_run_dir(spark, "currency_marts"))
-    write_currency_marts(store, currency_mart(purchases, articles, customers, day, currency))
+    write_currency_marts(
+        store, currency_mart(purchases, articles, customers, day, currency), [day.strftime("%Y-%m")], currency
+    )
     return read_currency_marts(store, [day.strftime("%Y-%m")], currency)
 
 
@@ -384,7 +396,7 @@ def run_currency_mart_history(
     purchases, articles, customers = load(spark, tables_dir, "purchases", "articles", "customers")
     currency = normalize_currency(dm_currency)
     store = currency_store(spark, store_dir or new_run_dir(spark, "currency_marts"))
-    write_currency_marts(store, currency_marts(purchases, articles, customers, None, currency))
+    write_currency_marts(store, currency_marts(purchases, articles, customers, None, currency), None, currency)
     return read_currency_marts(store, None, currency)
 
 
@@ -406,7 +418,7 @@ def run_loyalty_mart(
     currency = normalize_currency(dm_currency)
     store = loyalty_store(spark, store_dir or new_run_dir(spark, "loyalty_marts"))
     mart = loyalty_mart(purchases, articles, customers, day, currency, loyalty_level, first_index)
-    write_loyalty_mart(store, mart, day, loyalty_level)
+    write_loyalty_mart(store, mart, day, loyalty_level, currency)
     return read_loyalty_mart(store, day, currency, loyalty_level)
 
 
@@ -419,12 +431,16 @@ def run_loyalty_history(
     currency = normalize_currency(dm_currency)
     store = loyalty_store(spark, store_dir or new_run_dir(spark, "loyalty_marts"))
     history = loyalty_history(purchases, articles, customers, currency, loyalty_level)
+    month_ends = F.last_day(F.to_date("mart_date")) == F.to_date("mart_date")
+    own = (F.col("mart_currency") == currency) & (F.col("mart_level") == str(loyalty_level)) & month_ends
+    stored = store.inventory().where(own).select(*store.partition_cols).collect()
     store.write(
         history.withColumn("mart_date", F.col("part_date"))
         .withColumn("mart_currency", F.col("dm_currency"))
-        .withColumn("mart_level", F.lit(str(loyalty_level)))
+        .withColumn("mart_level", F.lit(str(loyalty_level))),
+        replaced=[tuple(r) for r in stored],
     )
-    return store.read().where(F.col("mart_level") == str(loyalty_level)).select(*LOYALTY_MART_SCHEMA.fieldNames())
+    return store.read().where(own).select(*LOYALTY_MART_SCHEMA.fieldNames())
 
 
 def run_loyalty_mart_levels(

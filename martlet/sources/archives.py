@@ -37,13 +37,15 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
     """
 
     def _unzip_batches(batches):
-        """Yield one frame per archive: every ``.txt`` member (case-sensitive suffix, directories
+        """Yield each archive in frames of bounded size: every ``.txt`` member (case-sensitive suffix, directories
         skipped) decoded as strict UTF-8, or an error row when it does not decode."""
         import io
         import zipfile
+        import zlib
 
         import pandas as pd
 
+        most_bytes = 16 << 20  # of text in one frame
         columns = ["path", "member_index", "member", "text", "error"]
 
         def frame(rows):
@@ -53,7 +55,7 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
 
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                rows = []
+                rows, size = [], 0
                 try:
                     archive = zipfile.ZipFile(io.BytesIO(content))
                 except (zipfile.BadZipFile, TypeError, ValueError):
@@ -64,11 +66,17 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
                         name = info.filename
                         if info.is_dir() or not name.endswith(".txt"):
                             continue
-                        data = archive.read(info)
                         try:
+                            data = archive.read(info)
                             rows.append((path, index, name, data.decode("utf-8"), None))
+                            size += len(data)
                         except UnicodeDecodeError:
                             rows.append((path, index, name, None, "invalid utf-8"))
+                        except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError):
+                            rows.append((path, index, name, None, "damaged member"))
+                        if size > most_bytes:
+                            yield frame(rows)
+                            rows, size = [], 0
                 if rows:
                     yield frame(rows)
 

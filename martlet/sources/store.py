@@ -8,14 +8,26 @@ partitions asked for.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlet.sources.csv import CSV_OPTIONS
 
 
+def clear_partition(
+    spark: SparkSession, root: str, schema: T.StructType, partition: dict[str, str], fmt: str = "parquet"
+) -> None:
+    """Replace the rows of one stored partition by none, which a dynamic overwrite cannot do."""
+    folder = "/".join(f"{c}={v}" for c, v in partition.items())
+    spark.createDataFrame([], schema).write.mode("overwrite").format(fmt).save(f"{root}/{folder}")
+
+
 class MartStore:
     """A store of marts keyed by ``partition_cols`` (all written as text)."""
 
@@ -38,8 +50,11 @@ class MartStore:
         fields = list(self.schema.fields) + [T.StructField(c, T.StringType()) for c in self.partition_cols]
         return T.StructType(fields)
 
-    def write(self, df: DataFrame, files_per_mart: int | None = None) -> None:
-        """Replace the partitions present in ``df`` (which carries the partition columns).
+    def write(
+        self, df: DataFrame, files_per_mart: int | None = None, replaced: Iterable[tuple[str, ...]] = ()
+    ) -> None:
+        """Replace the partitions present in ``df`` (which carries the partition columns), and those
+        whose keys ``replaced`` names: a rebuilt mart that comes out empty loses its stored rows.
 
         Rows are rebalanced on the partition columns first (adaptive execution then aims for
         files of the advisory partition size and splits skewed marts), so a job writing many
@@ -52,6 +67,10 @@ class MartStore:
             out = out.repartition(*[F.col(c) for c in self.partition_cols], spread)
         else:
             out = out.hint("rebalance", *self.partition_cols)
+        replaced, written = sorted(replaced), Observation()
+        if replaced:
+            holds = lambda key: reduce(and_, (F.col(c) == v for c, v in zip(self.partition_cols, key, strict=True)))
+            out = out.observe(written, *[F.count_if(holds(key)).alias(str(k)) for k, key in enumerate(replaced)])
         writer = (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -61,6 +80,9 @@ class MartStore:
             writer.options(**CSV_OPTIONS).csv(self.root)
         else:
             writer.format(self.fmt).save(self.root)
+        emptied = [key for k, key in enumerate(replaced) if not written.get[str(k)]]
+        for key in set(emptied) & self.stored_keys() if emptied else ():
+            clear_partition(self.spark, self.root, self.schema, dict(zip(self.partition_cols, key, strict=True)), self.fmt)
 
     def read(self) -> DataFrame:
         """Every stored row with its partition columns; empty when nothing is stored yet."""

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from martlet.functions.currency import rate_in_text
 from martlet.plans import incremental, marts
 from martlet.plans.common import load
 from martlet.sources import ingest
@@ -14,7 +15,6 @@ from martlet.sources.tables import PURCHASES_SCHEMA
 
 
 
-
 def _store_rows(store):
     return sorted(tuple(r) for r in store.read().collect())
 
@@ -112,3 +112,56 @@ def test_ingest_jobs_write_count_reports(spark, small_dir, scratch_dir):
     ingest_jobs.run_articles_ingest(spark, small_dir, output_dir=f"{scratch_dir}/a")
     assert spark.read.parquet(f"{scratch_dir}/c/counts").count() == 1
     assert spark.read.parquet(f"{scratch_dir}/a/counts").count() == 1
+
+
+# Invented purchases, articles and customers for the rebuild tests.
+def _tiny(spark, days):
+    rows = [(k, day, "a" * 64, "0100000001", 2.0, 1, "EUR", "{'usd': 2.0}") for k, day in enumerate(days)]
+    return spark.createDataFrame(rows, PURCHASES_SCHEMA)
+
+
+def test_a_rebuilt_month_without_buyers_loses_its_stored_rows(spark, small_dir, scratch_dir):
+    articles, customers = load(spark, small_dir, "articles", "customers")
+    store = marts.currency_store(spark, f"{scratch_dir}/currency")
+    build = lambda days: incremental.currency_mart_backfill(_tiny(spark, days), articles, customers, "2020-02-10", "EUR", False, store)
+    assert build(["2020-01-05", "2020-02-05"]).count() == 1
+    assert build(["2020-01-05"]).count() == 0
+    loyalty = marts.loyalty_store(spark, f"{scratch_dir}/loyalty")
+    chain = lambda days, force=False: incremental.loyalty_mart_incremental(
+        _tiny(spark, days), articles, customers, "2020-02-10", "EUR", 2, loyalty, force
+    ).collect()
+    assert len(chain(["2020-01-05", "2020-02-05"])) == 1
+    assert chain(["2020-01-05"]) == []
+    assert {r["mart_date"] for r in loyalty.inventory().collect()} == {"2020-01-31"}
+
+
+def test_a_forced_loyalty_run_counts_late_purchases(spark, small_dir, scratch_dir):
+    articles, customers = load(spark, small_dir, "articles", "customers")
+    store = marts.loyalty_store(spark, f"{scratch_dir}/loyalty")
+    run = lambda days, force: incremental.loyalty_mart_incremental(
+        _tiny(spark, days), articles, customers, "2020-03-31", "EUR", 3, store, force
+    ).first()["loyal_months_nr"]
+    days = ["2019-12-05", "2020-02-05", "2020-03-05"]
+    assert run(days, False) == 2
+    late = [*days, "2020-01-07"]
+    assert run(late, False) == 2
+    assert run(late, True) == 3
+
+
+def test_merge_empties_the_month_that_a_row_leaves(spark, scratch_dir):
+    table = f"{scratch_dir}/table"
+    ingest.write_purchases(spark, ingest.ingest_purchases(_tiny(spark, ["2020-01-05"])), table, f"{scratch_dir}/q")
+    ingest.merge_purchases(spark, _tiny(spark, ["2020-02-05"]), table, f"{scratch_dir}/qm", "b")
+    assert [(r["row_num"], r["month"]) for r in ingest.read_typed_purchases(spark, table).collect()] == [(0, "2020-02")]
+
+
+def test_loyalty_history_returns_its_own_currency_only(spark, small_dir, scratch_dir):
+    usd = marts.run_loyalty_history(spark, small_dir, "USD", 2, store_dir=scratch_dir).count()
+    eur = marts.run_loyalty_history(spark, small_dir, "EUR", 2, store_dir=scratch_dir)
+    assert eur.count() == usd
+    assert {r[0] for r in eur.select("dm_currency").distinct().collect()} == {"EUR"}
+
+
+def test_rate_text_with_more_behind_its_brace_does_not_read(spark):
+    df = spark.createDataFrame([("{'usd': 0.5} junk",), ("{'usd': 0.5} ",)], "t string")
+    assert [r[0] for r in df.select(rate_in_text(F.col("t"), "USD")).collect()] == [None, 0.5]
