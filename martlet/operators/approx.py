@@ -5,38 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Counters kept per task by the frequent-items summary; estimates are low by at most
-# (rows / (HEAVY_HITTER_COUNTERS + 1)), i.e. 0.05% of the rows.
+# Estimates are off by at most rows / HEAVY_HITTER_COUNTERS, i.e. 0.05% of the rows.
 HEAVY_HITTER_COUNTERS = 2000
 
 
-def _frequent_items(capacity: int):
-    def summarize(batches):
-        import pandas as pd
-
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch.iloc[:, 0].value_counts()
-            counters = counters.add(counts, fill_value=0)
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame({"term": counters.index.astype(object), "count": counters.to_numpy(dtype="int64")})
-
-    return summarize
-
-
 def heavy_hitters(df: DataFrame, term: str, k: int = 20, capacity: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Approximate ``k`` most frequent values of ``term`` with estimated counts.
+    """Approximate ``k`` most frequent values of the string column ``term`` with estimated counts.
 
-    Each task keeps a mergeable frequent-items summary (Misra-Gries with weighted updates) of at
-    most ``capacity`` counters; the summaries are summed per value and the top ``k`` estimates
-    returned. Every estimate is at most ``rows / (capacity + 1)`` below the true count, and any
-    value more frequent than that bound above the k-th count is guaranteed to be reported.
+    Every estimate is within ``rows / capacity`` of the true count, and any value more frequent
+    than twice that above the k-th count is reported.
     """
-    summaries = df.select(F.col(term).cast("string").alias("term")).mapInPandas(
-        _frequent_items(capacity), "term string, count long"
-    )
-    merged = summaries.groupBy("term").agg(F.sum("count").alias("count"))
-    best = merged.orderBy(F.col("count").desc(), F.col("term").asc()).limit(k)
-    return best.select(F.col("term").alias(term), "count")
+    # The sketch is off by at most 3.5 / (items tracked / 0.75) of the rows.
+    top = F.expr(f"approx_top_k(`{term}`, {int(k)}, {3 * int(capacity)})")
+    return df.agg(top.alias("top")).select(F.inline("top").alias(term, "count"))

@@ -66,22 +66,25 @@ def capped_streaks(purchases: DataFrame, target: dt.date, level: int) -> DataFra
     )
 
 
-def streak_history(purchases: DataFrame) -> DataFrame:
-    """Every (customer_id, month) with a purchase and its uncapped run of consecutive months.
+def with_streaks(active: DataFrame) -> DataFrame:
+    """Add ``streak``, the uncapped run of consecutive months up to each row, to rows that hold one
+    month index ``m`` per ``customer_id`` and buying month. An unknown customer's streak is 1.
 
     Gaps-and-islands: within a customer, ``m - row_number`` is constant along a run of
-    consecutive months. Both windows partition by customer over distinct months, so each task
-    holds at most (customers x months of history) small rows.
+    consecutive months. Both windows partition by customer, who has at most one row per month.
     """
-    active = buying_months(purchases).where(F.col("customer_id").isNotNull())
     by_month = Window.partitionBy("customer_id").orderBy("m")
     islands = active.withColumn("island", F.col("m") - F.row_number().over(by_month))
-    in_run = Window.partitionBy("customer_id", "island").orderBy("m")
-    return islands.select(
-        "customer_id",
-        dates.month_first_of_index(F.col("m")).alias("month"),
-        "m",
-        F.row_number().over(in_run).cast("int").alias("streak"),
+    run = F.row_number().over(Window.partitionBy("customer_id", "island").orderBy("m"))
+    streak = F.when(F.col("customer_id").isNull(), F.lit(1)).otherwise(run).cast("int")
+    return islands.withColumn("streak", streak).drop("island")
+
+
+def streak_history(purchases: DataFrame) -> DataFrame:
+    """Every (customer_id, month) with a purchase and its uncapped run of consecutive months."""
+    active = buying_months(purchases).where(F.col("customer_id").isNotNull())
+    return with_streaks(active).select(
+        "customer_id", dates.month_first_of_index(F.col("m")).alias("month"), "m", "streak"
     )
 
 

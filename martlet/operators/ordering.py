@@ -2,11 +2,11 @@
 
 A window with ``orderBy`` and no ``partitionBy`` puts every row in a single partition. Instead:
 
-1. a seeded Bernoulli sample of the order keys, sized from a distributed count to about
-   ``96 x buckets`` keys, gives range boundaries, which become literals of the plan; every
-   row's bucket is then a pure function of its key, identical on every evaluation and retry;
+1. a seeded Bernoulli sample of the order keys gives range boundaries, which become one literal of
+   the plan; every row's bucket is then a pure function of its key, identical on every evaluation
+   and retry;
 2. each bucket is summarised (one row per bucket), the summaries' exclusive prefix is computed
-   over that bounded table and broadcast back (its size is the bucket count, not the data);
+   over that table and broadcast back (its size is the bucket count, not the data);
 3. a window partitioned by bucket adds the running value inside each bucket.
 """
 
@@ -17,56 +17,39 @@ from pyspark.sql import functions as F
 
 _BUCKET = "__range_bucket"
 _AGGS = {"sum", "max"}
-_SAMPLES_PER_BUCKET = 64
+_SAMPLES_PER_BUCKET = 20
 _SEED = 20240531
-# Rows one bucket may hold before more buckets are used than requested, up to MAX_BUCKETS.
-ROWS_PER_BUCKET = 20_000_000
-MAX_BUCKETS = 4096
-# Boundaries per group of the two-level boundary lookup.
-_GROUP = 64
+# Rows that one bucket is meant to hold; the bucket count follows from it and the row count.
+ROWS_PER_BUCKET = 5_000_000
 
 
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return max(1, int(buckets))
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
-def range_bucket(df: DataFrame, order_cols: list[str], buckets: int) -> tuple[Column, int]:
+def range_bucket(df: DataFrame, order_cols: list[str], buckets: int | None = None) -> tuple[Column, int]:
     """Deterministic bucket id increasing with the ``order_cols`` key, and the bucket count.
 
-    Runs a count and a sampling job over the key columns; about ``buckets * 96`` keys reach
-    the driver, whatever the size of ``df``. The count is raised so that no bucket is expected
-    to hold more than ``ROWS_PER_BUCKET`` rows.
+    Runs a count and a sampling job over the key columns; about 30 keys per bucket reach the
+    driver. Without ``buckets`` there is one for every ``ROWS_PER_BUCKET`` rows.
     """
     key = F.struct(*[F.col(c) for c in order_cols])
     keys_only = df.select(key.alias("k"))
     rows = keys_only.count()
-    buckets = min(max(buckets, -(-rows // ROWS_PER_BUCKET)), MAX_BUCKETS)
-    if buckets <= 1 or rows == 0:
+    buckets = buckets or 1 + rows // ROWS_PER_BUCKET
+    if buckets == 1 or rows == 0:
         return F.lit(0), 1
     fraction = min(1.0, 1.5 * buckets * _SAMPLES_PER_BUCKET / rows)
-    sample = keys_only.collect() if fraction >= 1.0 else keys_only.sample(False, fraction, _SEED).collect()
-    keys = sorted(tuple(r["k"]) for r in sample)
-    if not keys:
-        return F.lit(0), 1
+    keys = sorted(tuple(r["k"]) for r in keys_only.sample(False, fraction, _SEED).collect())
     step = len(keys) / buckets
     bounds = sorted({keys[int(i * step)] for i in range(1, buckets) if int(i * step) < len(keys)})
     if not bounds:
         return F.lit(0), 1
     types = {f.name: f.dataType for f in df.schema.fields}
-
-    def as_struct(b):
-        return F.struct(*[F.lit(v).cast(types[c]).alias(c) for v, c in zip(b, order_cols)])
-
-    groups = [bounds[i : i + _GROUP] for i in range(0, len(bounds), _GROUP)]
-    firsts = F.array(*[as_struct(g[0]) for g in groups])
-    nested = F.array(*[F.array(*[as_struct(b) for b in g]) for g in groups])
-    # Bucket = number of boundaries <= key: whole groups before the key's group, plus the
-    # boundaries <= key inside that group (at most 2 x 64 comparisons per row).
-    group = F.size(F.filter(firsts, lambda b: b <= key))
-    inside = F.size(F.filter(F.element_at(nested, F.greatest(group, F.lit(1))), lambda b: b <= key))
-    bucket = F.when(group == 0, F.lit(0)).otherwise((group - 1) * _GROUP + inside)
+    known = F.array(*[
+        F.struct(*[F.lit(v).cast(types[c]).alias(c) for v, c in zip(b, order_cols)]) for b in bounds
+    ])
+    # Binary search for the number of boundaries that are not above the key.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
+    bucket = F.aggregate(
+        steps, F.lit(0), lambda at, n: F.when(F.get(known, at + n - 1) <= key, at + n).otherwise(at)
+    )
     return bucket, len(bounds) + 1
 
 
@@ -91,9 +74,8 @@ def running_aggregates(
     for _, how in values.values():
         if how not in _AGGS:
             raise ValueError(f"unsupported running aggregate {how!r}")
-    n = _bucket_count(df, partitions)
     source = df if summary_source is None else summary_source
-    bucket, n = range_bucket(source, order_cols, n)
+    bucket, n = range_bucket(source, order_cols, partitions)
     value_cols = {f"__v_{name}": (F.col(c) if isinstance(c, str) else c) for name, (c, _) in values.items()}
     bucketed = df.select("*", *[c.alias(k) for k, c in value_cols.items()]).withColumn(
         _BUCKET, bucket

@@ -65,24 +65,16 @@ def prepare_purchases(
     ``repair_ids`` is False; the product group is looked up with the resulting id (null for
     every row when ``articles`` is None).
     """
-    cols = ["row_num", "t_dat", "customer_id", "article_id", "price"]
-    if dm_currency is not None:
-        cols.append("current_exchange_rate")
-    rows = distinct_purchases(purchases.where(in_months(months)), cols)
     if dm_currency is not None:
         price = cur.converted_price(F.col("price"), F.col("current_exchange_rate"), dm_currency)
     else:
         price = cur.to_amount(F.col("price"))
     article = repair_article_id(F.col("article_id")) if repair_ids else F.col("article_id")
-    day = dates.parse_day("t_dat")
-    typed = rows.select(
-        "row_num",
-        day.alias("t_dat"),
-        dates.month_start(day).alias("month"),
-        "customer_id",
-        article.alias("article_id"),
-        price.alias("price"),
+    # Converted before copies are removed: the shuffle then carries an amount, not the rate text.
+    converted = purchases.where(in_months(months)).select(
+        "row_num", dates.parse_day("t_dat").alias("t_dat"), "customer_id", article.alias("article_id"), price.alias("price")
     )
+    typed = distinct_purchases(converted, converted.columns).withColumn("month", dates.month_start("t_dat"))
     if articles is None:
         return typed.withColumn("product_group_name", F.lit(None).cast("string"))
     groups = articles.select("article_id", "product_group_name")
@@ -158,7 +150,8 @@ def prepare_purchases_in_currencies(
         F.col("price").cast("double").alias("raw_price"),
         cur.rate_map(F.col("current_exchange_rate")).alias("rates"),
     )
-    fanned = typed.select(
+    groups = articles.select("article_id", "product_group_name")
+    return typed.join(groups, "article_id", "left").select(
         "*",
         F.explode(
             F.array(
@@ -173,11 +166,7 @@ def prepare_purchases_in_currencies(
         ).alias("conv"),
     ).select(
         "row_num", "t_dat", "month", "customer_id", "article_id",
-        F.col("conv")["price"].alias("price"), F.col("conv")["dm_currency"].alias("dm_currency"),
-    )
-    groups = articles.select("article_id", "product_group_name")
-    return fanned.join(groups, "article_id", "left").select(
-        "row_num", "t_dat", "month", "customer_id", "article_id", "price", "product_group_name", "dm_currency"
+        F.col("conv")["price"].alias("price"), "product_group_name", F.col("conv")["dm_currency"].alias("dm_currency"),
     )
 
 

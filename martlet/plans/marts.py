@@ -263,8 +263,8 @@ def loyalty_history(
 ) -> DataFrame:
     """The loyalty mart of every month with purchases, in one job, ``part_date`` = month end.
 
-    Uncapped streaks come from one gaps-and-islands pass over distinct buying months; each
-    month's cap is its own effective level.
+    Uncapped streaks come from the metrics, which hold one row per month and customer, so the
+    purchases are read once; each month's cap is its own effective level.
     """
     if loyalty_level < 1:
         raise ValueError("loyalty_level must be at least 1")
@@ -273,18 +273,8 @@ def loyalty_history(
         first_index = first_month_index(purchases)
     prepared = prepare_purchases(purchases, articles, None, dm_currency=currency)
     metrics = buyer_metrics(prepared, ["month", "customer_id"])
-    streaks = loy.loyalty_from_streaks(loy.streak_history(purchases), loyalty_level, first_index).select(
-        "customer_id", "month", "loyal_months_nr", "customer_loyalty"
-    )
-    first = F.lit(first_index if first_index is not None else 0)
-    m = dates.month_index("month")
-    level_of_month = F.greatest(F.lit(1), F.least(F.lit(loyalty_level), m - first + 1))
-    with_streaks = metrics.join(streaks, ["month", "customer_id"], "left").select(
-        *[c for c in metrics.columns],
-        F.coalesce("loyal_months_nr", F.lit(1)).alias("loyal_months_nr"),
-        F.coalesce("customer_loyalty", (level_of_month == 1).cast("int")).alias("customer_loyalty"),
-    )
-    rows = _with_customers(with_streaks, customers)
+    streaks = loy.with_streaks(metrics.withColumn("m", dates.month_index("month")))
+    rows = _with_customers(loy.loyalty_from_streaks(streaks, loyalty_level, first_index), customers)
     return _loyalty_columns(rows, F.date_format(F.last_day("month"), "yyyy-MM-dd"), currency)
 
 

@@ -21,16 +21,16 @@ SPEND_PROBABILITIES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 def group_month_revenue(purchases: DataFrame, articles: DataFrame, dm_currency: str = "USD") -> DataFrame:
     """Revenue, priced items and distinct buyers per (month, product group) plus a total row per
-    month, from one scan with a rollup."""
+    month, from one scan."""
     prepared = prepare_purchases(purchases, articles, None, cur.normalize_currency(dm_currency))
-    rolled = prepared.rollup("month", "product_group_name").agg(
+    levels = [["month", "product_group_name"], ["month"]]
+    grouped = prepared.groupingSets(levels, "month", "product_group_name").agg(
         F.sum("price").alias("revenue"),
         F.count("price").alias("items"),
         F.countDistinct("customer_id").alias("buyers"),
-        F.grouping("month").alias("all_months"),
         F.grouping("product_group_name").alias("all_groups"),
     )
-    return rolled.where(F.col("all_months") == 0).select(
+    return grouped.select(
         "month", "product_group_name", (F.col("all_groups") == 1).alias("is_total"), "revenue", "items", "buyers"
     )
 
@@ -68,24 +68,35 @@ def age_band_month_summary(loyalty_rows: DataFrame) -> DataFrame:
 
 
 def unknown_article_report(purchases: DataFrame, articles: DataFrame) -> DataFrame:
-    """Per (month, repaired id) with no article: rows and distinct buyers."""
+    """Per (month, repaired id) with no article: rows and distinct buyers.
+
+    Purchases are counted before the lookup, so the join sees one row per month and id and a hot
+    article stays spread over tasks."""
     rows = distinct_purchases(purchases, ["row_num", "t_dat", "customer_id", "article_id"]).select(
         dates.month_start(dates.parse_day("t_dat")).alias("month"),
         "customer_id",
         repair_article_id(F.col("article_id")).alias("article_id_fixed"),
     ).where(F.col("month").isNotNull() & F.col("article_id_fixed").isNotNull())
-    known = articles.select(F.col("article_id").alias("article_id_fixed"))
-    unknown = rows.join(known, "article_id_fixed", "left_anti")
-    return unknown.groupBy("month", "article_id_fixed").agg(
+    counted = rows.groupBy("month", "article_id_fixed").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("customer_id").alias("buyers")
     )
+    known = articles.select(F.col("article_id").alias("article_id_fixed"))
+    return counted.join(known, "article_id_fixed", "left_anti").select("month", "article_id_fixed", "rows", "buyers")
 
 
 def purchase_quality_report(purchases: DataFrame) -> DataFrame:
     """Defect counts per purchase month (null month for unreadable days)."""
-    flagged = flag_late_rows(purchases)
+    # Only the day, the defects and a hash that tells rows from exact copies are shuffled.
+    narrow = purchases.select(
+        "row_num", "t_dat",
+        F.col("customer_id").isNull().alias("no_customer"),
+        F.col("article_id").isNull().alias("no_article"),
+        F.col("price").isNull().alias("no_price"),
+        cur.rate_map(F.col("current_exchange_rate")).isNull().alias("no_rate"),
+        F.xxhash64(*purchases.columns).alias("row_hash"),
+    )
+    flagged = flag_late_rows(narrow)
     copies = F.col("copies")
-    rates = cur.rate_map(F.col("current_exchange_rate"))
 
     def rows_where(cond):
         return F.coalesce(F.sum(F.when(cond, copies)), F.lit(0)).cast("long")
@@ -93,10 +104,10 @@ def purchase_quality_report(purchases: DataFrame) -> DataFrame:
     return flagged.groupBy(dates.month_start("day").alias("month")).agg(
         F.sum(copies).cast("long").alias("rows"),
         F.sum(copies - 1).cast("long").alias("repeats"),
-        rows_where(F.col("customer_id").isNull()).alias("null_customer"),
-        rows_where(F.col("article_id").isNull()).alias("null_article"),
-        rows_where(F.col("price").isNull()).alias("null_price"),
-        rows_where(rates.isNull()).alias("unknown_rate"),
+        rows_where(F.col("no_customer")).alias("null_customer"),
+        rows_where(F.col("no_article")).alias("null_article"),
+        rows_where(F.col("no_price")).alias("null_price"),
+        rows_where(F.col("no_rate")).alias("unknown_rate"),
         rows_where(F.col("late")).alias("late"),
     )
 
@@ -105,17 +116,14 @@ def customer_lifetime_summary(purchases: DataFrame, dm_currency: str = "USD") ->
     prepared = prepare_purchases(purchases, None, None, cur.normalize_currency(dm_currency)).where(
         F.col("customer_id").isNotNull()
     )
-    totals = prepared.groupBy("customer_id").agg(
+    months = prepared.groupBy("customer_id", "month").agg(F.sum("price").alias("spend"), F.count("price").alias("items"))
+    return loy.with_streaks(months.withColumn("m", dates.month_index("month"))).groupBy("customer_id").agg(
         F.min("month").alias("first_month"),
         F.max("month").alias("last_month"),
-        F.countDistinct("month").cast("int").alias("active_months"),
-        F.sum("price").alias("total_spend"),
-        F.count("price").alias("items"),
-    )
-    longest = loy.streak_history(purchases).groupBy("customer_id").agg(F.max("streak").alias("longest_streak"))
-    return totals.join(longest, "customer_id", "left").select(
-        "customer_id", "first_month", "last_month", "active_months",
-        F.col("longest_streak").cast("int").alias("longest_streak"), "total_spend", "items",
+        F.count("month").cast("int").alias("active_months"),
+        F.max("streak").alias("longest_streak"),
+        F.sum("spend").cast("decimal(38,20)").alias("total_spend"),
+        F.sum("items").alias("items"),
     )
 
 

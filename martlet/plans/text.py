@@ -106,35 +106,14 @@ def corpus_totals(members: DataFrame) -> DataFrame:
 # Archives -> staged members
 
 
-# Compressed archive bytes per staged partition (about 128 MiB of text once unpacked).
-STAGED_BYTES_PER_PARTITION = 32 * 1024 * 1024
-
-
-def staged_partitions(spark: SparkSession, archives: DataFrame) -> int | None:
-    """Partitions for the unpacked members when the archives' size calls for more than the
-    session's shuffle partitions; None when the default (which adaptive execution may coalesce
-    for small inputs) already bounds each partition's text."""
-    total = archives.agg(F.sum("length")).first()[0] or 0
-    by_size = -(-int(total) // STAGED_BYTES_PER_PARTITION)
-    default = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return by_size if by_size > default else None
-
-
-def stage_members(
-    spark: SparkSession, archives: DataFrame, run_dir: str, partitions: int | None = None
-) -> tuple[DataFrame, DataFrame]:
+def stage_members(spark: SparkSession, archives: DataFrame, run_dir: str) -> tuple[DataFrame, DataFrame]:
     """Unpack every archive once, write decoded members and the quarantine under ``run_dir``,
     and return both read back from there.
 
-    Members are spread over ``partitions`` files by hashing their key, so that tokenising does not
-    follow the archives' uneven sizes. By default the count is the larger of the session's shuffle
-    partitions and the archives' total size over ``STAGED_BYTES_PER_PARTITION`` (compressed bytes;
-    text inflates a few times when unpacked).
+    Members are rebalanced by their key, so that tokenising does not follow the archives' uneven
+    sizes: adaptive execution merges small partitions and splits those above its advisory size.
     """
-    n = partitions or staged_partitions(spark, archives)
-    keys = ["path", "member_index"]
-    unpacked = unpack_archives(archives)
-    unpacked = unpacked.repartition(n, *keys) if n else unpacked.repartition(*keys)
+    unpacked = unpack_archives(archives).hint("rebalance", "path", "member_index")
     unpacked.write.mode("overwrite").parquet(f"{run_dir}/unpacked")
     staged = spark.read.parquet(f"{run_dir}/unpacked")
     text = text_members(staged)
@@ -150,19 +129,9 @@ def _members(spark: SparkSession, tables_dir: str, job: str) -> tuple[DataFrame,
     return members, run_dir
 
 
-def spread_if_narrow(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Spread documents over the cluster's cores when the scan yields fewer tasks than that
-    (e.g. one large row group); tokenising is per-row work that parallelises fully. A scan that
-    already has enough splits is left as it is, so large tables pay no extra shuffle."""
-    cores = spark.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < cores:
-        return docs.repartition(cores)
-    return docs
-
-
 def _documents_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     (documents,) = load(spark, tables_dir, "documents")
-    return spread_if_narrow(spark, documents.where(F.col("text").isNotNull()).select("doc_id", "text"))
+    return documents.where(F.col("text").isNotNull()).select("doc_id", "text")
 
 
 # ---------------------------------------------------------------------------------------------

@@ -1,6 +1,7 @@
 """Word counts kept current as zip archives land, each member counted on its own.
 
-The stream lists new archive files (``binaryFile``) and handles each micro-batch with
+The stream reads new zip files (``binaryFile``), or archive rows landed as Parquet files, and
+handles each micro-batch with
 ``foreachBatch``: archives already counted in an earlier batch (same path) are skipped, the rest
 are unpacked on the executors, undecodable members go to the quarantine, and the batch's word
 counts are stored as one ``batch_id`` partition of a delta table. Every write replaces its own
@@ -54,8 +55,14 @@ def start_word_counts(
     checkpoint_path: str,
     available_now: bool = True,
     files_per_batch: int | None = None,
+    file_format: str = "binaryFile",
 ) -> StreamingQuery:
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.zip")
+    """Count the archives under ``source_dir``: zip files, or with ``file_format="parquet"`` files
+    of ``(path, content)`` rows."""
+    if file_format == "binaryFile":
+        reader = spark.readStream.format(file_format).schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.zip")
+    else:
+        reader = spark.readStream.format(file_format).schema("path string, content binary")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     writer = (
