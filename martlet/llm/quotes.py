@@ -80,10 +80,11 @@ def link_conversations(messages: DataFrame) -> DataFrame:
         links = joined.drop("moved")
         if joined.where("moved").isEmpty():
             break
+    # Quotes go before the joins, which then shuffle each text only once.
     return (
-        messages.join(parents, _KEY, "left").join(links, _KEY, "left")
+        messages.withColumn("text", own_text(F.col("text"))).join(parents, _KEY, "left").join(links, _KEY, "left")
         .select(
             "mailbox", F.coalesce("up", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
-            "message_id", "parent_id", "sent", "author", own_text(F.col("text")).alias("text"),
+            "message_id", "parent_id", "sent", "author", "text",
         )
     )
