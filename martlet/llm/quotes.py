@@ -69,16 +69,21 @@ def link_conversations(messages: DataFrame) -> DataFrame:
         .agg(F.max_by("source_id", F.struct("n_lines", "source_id")).alias("parent_id"))
         .checkpoint()
     )
-    # Each round doubles the distance that a link spans, until all links end at a first message.
-    links = parents.select(*_KEY, F.col("parent_id").alias("up"), F.lit(1).cast("long").alias("depth"))
+    # Each round doubles the distance that a link spans. Links that end at a first message are settled,
+    # so long conversations do not send the short ones through further rounds.
+    moving = parents.select(*_KEY, F.col("parent_id").alias("up"), F.lit(1).cast("long").alias("depth"))
+    links = moving.limit(0)
     while True:
-        above = links.select("mailbox", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        joined = links.join(above, ["mailbox", "up"], "left").select(
+        above = moving.unionByName(links).select(
+            "mailbox", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more")
+        )
+        joined = moving.join(above, ["mailbox", "up"], "left").select(
             *_KEY, F.coalesce("next", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
             F.col("next").isNotNull().alias("moved"),
         ).checkpoint()
-        links = joined.drop("moved")
-        if joined.where("moved").isEmpty():
+        links = links.unionByName(joined.where("NOT moved").drop("moved"))
+        moving = joined.where("moved").drop("moved")
+        if moving.isEmpty():
             break
     # Quotes go before the joins, which then shuffle each text only once.
     return (
