@@ -53,7 +53,7 @@ def adjacent_pairs(tokens: Column) -> Column:
     Explode it and join the fields with :func:`pair_text`; ``arrays_zip`` keeps the pairing in
     generated code, where a per-pair lambda would be interpreted.
     """
-    n = F.size(tokens)
+    n = F.greatest(F.size(tokens), F.lit(1))
     return F.arrays_zip(F.slice(tokens, 1, n - 1).alias("a"), F.slice(tokens, 2, n - 1).alias("b"))
 
 

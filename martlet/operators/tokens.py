@@ -60,6 +60,14 @@ def document_bigram_counts(tokenized: DataFrame, keep_empty: bool = True) -> Dat
     return pairs.groupBy("bigram").agg(F.count(F.lit(1)).alias("count"))
 
 
+def document_pair_counts(tokenized: DataFrame) -> DataFrame:
+    """Neighbouring words (empty tokens left out) inside each document: ``first_word, second_word, count``."""
+    pairs = tokenized.select(F.explode(adjacent_pairs(_kept(F.col("tokens"), False))).alias("pair"))
+    return pairs.groupBy(F.col("pair")["a"].alias("first_word"), F.col("pair")["b"].alias("second_word")).agg(
+        F.count(F.lit(1)).alias("count")
+    )
+
+
 def edge_layout(tokenized: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per document, in corpus order: token count ``n``, edge tokens and the running values
     ``g`` (split documents so far, inclusive) and ``interior_before`` (interior tokens of

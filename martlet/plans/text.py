@@ -17,7 +17,7 @@ from martlet.operators.ordering import running_aggregates
 from martlet.plans.common import load
 from martlet.sources.archives import quarantined_members, text_members, unpack_archives
 from martlet.sources.csv import read_counts, write_csv, write_total
-from martlet.sources.workspace import new_run_dir
+from martlet.sources.workspace import ensure_checkpoint_dir, new_run_dir
 
 WORD_COUNTS_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
 BIGRAM_COUNTS_SCHEMA = T.StructType([T.StructField("bigram", T.StringType()), T.StructField("count", T.LongType())])
@@ -102,6 +102,36 @@ def corpus_totals(members: DataFrame) -> DataFrame:
     return concat.unionByName(document)
 
 
+def collocations(members: DataFrame) -> DataFrame:
+    """Every pair of neighbouring words with its count, the count that chance would give, and how far
+    it lies above that, in units of the count's square root."""
+    ensure_checkpoint_dir(members.sparkSession)
+    counts = tok.document_pair_counts(tok.with_tokens(members)).checkpoint()
+    total = counts.agg(F.sum("count")).first()[0]
+    begins = counts.groupBy("first_word").agg(F.sum("count").cast("double").alias("begins"))
+    ends = counts.groupBy("second_word").agg(F.sum("count").cast("double").alias("ends"))
+    return (
+        counts.join(begins, "first_word").join(ends, "second_word")
+        .withColumn("expected", F.col("begins") * F.col("ends") / F.lit(total))
+        .select("first_word", "second_word", "count", "expected", ((F.col("count") - F.col("expected")) / F.sqrt("count")).alias("score"))
+    )
+
+
+def document_keywords(members: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words of each document with the highest count times log(documents / documents with the
+    word); ties go to the smaller word."""
+    words = tok.token_rows(tok.with_tokens(members), tok.ORDER).where("token <> ''").groupBy(
+        *tok.ORDER, F.col("token").alias("word")
+    ).agg(F.count(F.lit(1)).alias("count"))
+    spread = words.groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
+    score = F.round(F.col("count") * F.log(F.lit(members.count()) / F.col("documents")), 6)
+    best = Window.partitionBy(*tok.ORDER).orderBy(F.desc("score"), "word")
+    return (
+        words.join(spread, "word").withColumn("score", score).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+        .select(*tok.ORDER, "rank", "word", "count", "documents", "score")
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Archives -> staged members
 
@@ -218,6 +248,16 @@ def run_corpus_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corpus_totals(members)
 
 
+def run_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    members, _ = _members(spark, tables_dir, "collocations")
+    return collocations(members)
+
+
+def run_document_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    members, _ = _members(spark, tables_dir, "document_keywords")
+    return document_keywords(members, k)
+
+
 def run_approx_top_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """Approximate top-``k`` words (documents kept apart, empty tokens included) in one pass."""
     members, _ = _members(spark, tables_dir, "approx_top_words")
