@@ -36,9 +36,10 @@ def test_spend_batch_replay_and_late_rows(spark, small_dir, scratch_dir):
     rows_path, spend_path = f"{scratch_dir}/rows", f"{scratch_dir}/spend"
     early = purchases.where(F.col("row_num") < 2000)
     rest = purchases.where(F.col("row_num") >= 2000)
-    purchase_stream.spend_batch(spark, early, rows_path, spend_path, "EUR")
-    purchase_stream.spend_batch(spark, rest, rows_path, spend_path, "EUR")
-    purchase_stream.spend_batch(spark, rest, rows_path, spend_path, "EUR")
+    purchase_stream.spend_batch(spark, early, 0, rows_path, spend_path, "EUR")
+    purchase_stream.spend_batch(spark, rest, 1, rows_path, spend_path, "EUR")
+    purchase_stream.spend_batch(spark, rest, 1, rows_path, spend_path, "EUR")
+    purchase_stream.spend_batch(spark, early, 2, rows_path, spend_path, "EUR")
     got = _rows(purchase_stream.read_month_spend(spark, spend_path))
     assert got == _rows(customer_month_spend(purchases, "EUR"))
 
