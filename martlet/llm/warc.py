@@ -35,10 +35,10 @@ _EMPTY_FRAME = "P*M\x18\x00\x00\x00\x00"  # skippable, of length 0
 
 def build_dictionary(pages: DataFrame) -> bytes:
     """A Zstandard dictionary from a bounded sample of (page_id, payload); empty if there is too little to learn from."""
-    sample = (
-        pages.where(F.length("payload").between(64, SAMPLE_BYTES))
-        .select("payload").orderBy(F.xxhash64("payload", "page_id")).limit(SAMPLE_ROWS).collect()
-    )
+    hashed = pages.where(F.length("payload").between(64, SAMPLE_BYTES)).select("payload", F.xxhash64("payload", "page_id").alias("hash"))
+    # Every task sends its smallest hashes; only the payloads that belong to the sample follow.
+    hashes = [r["hash"] for r in hashed.select("hash").orderBy("hash").limit(SAMPLE_ROWS).collect()]
+    sample = hashed.where(F.col("hash") <= max(hashes)).orderBy("hash").limit(SAMPLE_ROWS).collect() if hashes else []
     payloads = sorted(bytes(r["payload"]) for r in sample)
     records = [_record("response", 0, "", p, "0" * 40, None) for p in payloads]
     if len(records) < 8:
