@@ -3,8 +3,10 @@
 In each of several tables two random projections take a unit vector to eight dimensions each, where
 the nearest point of the E8 lattice is its cell. The nearest point of the lattice's other half gives
 the neighbouring cells, which are probed as well. Vectors that meet in a cell are compared by cosine
-in double precision; links spread through a cell, and the number of links is counted in blocks within
-each linked group, so close groups never become lists of pairs.
+in double precision, however many they are: a crowded cell is dealt out in parts, and every two parts
+meet. Splitting it by more projections instead would part close vectors as well. Links spread through
+a cell, and the number of links is counted in blocks within each linked group, so close groups never
+become lists of pairs. Equal vectors are compared as one.
 
 Null, empty and zero vectors, vectors with null or non-finite components, and vectors of another
 length than most link with nothing. Equal vectors are linked. Columns other than the id and the
@@ -87,16 +89,27 @@ def _prepared(dimensions: int):
     return prepared
 
 
+def _not_alone(x: np.ndarray, threshold: float) -> np.ndarray:
+    """Positions of the rows that are near another row."""
+    found = []
+    for at in range(0, len(x), 512):
+        near = x[at : at + 512] @ x.T >= threshold
+        near[np.arange(len(near)), np.arange(at, at + len(near))] = False
+        found.append(at + np.flatnonzero(near.any(axis=1)))
+    return np.concatenate(found)
+
+
 def _linked(threshold: float):
     def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, "cell"):
             ids, x = _unit(rows)
             a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for start, end in group_slices(rows["cell"].to_numpy()):
-                own = x[start:end]
-                for root, hit in spread(end - start, lambda i, js: own[js] @ own[i] >= threshold):
-                    a.append(np.full(len(hit), ids[start + root]))
-                    b.append(ids[start + hit])
+                busy = _not_alone(x[start:end], threshold)
+                own, own_ids = x[start + busy], ids[start + busy]
+                for root, hit in spread(len(busy), lambda i, js: own[js] @ own[i] >= threshold):
+                    a.append(np.full(len(hit), own_ids[root]))
+                    b.append(own_ids[hit])
             yield pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)})
 
     return linked
@@ -126,14 +139,24 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, block: int = BLOCK
     staged, schema = new_run_dir(vectors.sparkSession, "lattice"), "vec_id long, vector binary, cells array<long>"
     vectors.where("embedding IS NOT NULL").mapInPandas(_prepared(lengths["n"] if lengths else 1), schema).write.parquet(staged)
     found = vectors.sparkSession.read.schema(schema).parquet(staged)
-    members = found.select("vec_id", F.explode(F.array_distinct("cells")).alias("cell"))
+    # Equal vectors are represented by their smallest id.
+    first = found.groupBy("vector").agg(F.min("vec_id").alias("first_id"))
+    copies = found.select("vec_id", "vector").join(first, "vector").where("vec_id <> first_id").select("first_id", "vec_id")
+    distinct = found.join(first.select(F.col("first_id").alias("vec_id")), "vec_id", "left_semi")
+    members = distinct.select("vec_id", F.explode(F.array_distinct("cells")).alias("cell"))
     shared = members.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")
-    # A cell of very many vectors is dealt out, differently for each of the cells that its vectors share.
-    deal = F.pmod(F.xxhash64("vec_id", "cell"), F.ceil(F.col("n") / block))
+    # A crowded cell is dealt out in parts of half a block, and every two parts meet in a block.
+    n_parts = F.when(F.col("n") <= block, 1).otherwise(F.ceil(2 * F.col("n") / block)).cast("int")
+    part = F.pmod(F.xxhash64("vec_id"), n_parts).cast("int")
+    meeting = (
+        members.join(shared, "cell").select("vec_id", "cell", part.alias("part"), F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("other"), "n")
+        .where((F.col("part") != F.col("other")) | (F.col("n") <= block))
+        .select("vec_id", F.xxhash64("cell", F.least("part", "other"), F.greatest("part", "other")).alias("cell"))
+    )
     links = (
-        members.join(shared, "cell").select("vec_id", F.xxhash64("cell", deal).alias("cell"))
-        .join(found.select("vec_id", "vector"), "vec_id")
+        meeting.join(distinct.select("vec_id", "vector"), "vec_id")
         .repartition("cell").sortWithinPartitions("cell").mapInPandas(_linked(threshold), "a long, b long")
+        .union(copies)
     )
     parts = connected_components(links)
     parts = parts.union(parts.select("component", "component").distinct()).toDF("vec_id", "component_id")

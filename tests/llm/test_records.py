@@ -53,6 +53,22 @@ def test_vectors_equal_all_pairs(spark, block):
     assert all(found[k].n_links == 0 and found[k].kept for k in range(len(x), len(rows) - 1))
 
 
+@pytest.mark.parametrize("cosine", [0.8, 0.9])
+def test_isolated_pairs_are_found_in_a_large_loose_topic(spark, cosine):
+    random = np.random.default_rng(4)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    topic, pairs = unit(random.standard_normal(64)), 100
+    x = unit(np.sqrt(cosine) * topic + np.sqrt(1 - cosine) * unit(random.standard_normal((1500, 64))))
+    x = np.concatenate([x, unit(x[:pairs] + 0.28 * unit(random.standard_normal((pairs, 64))))])
+    near = x @ x.T >= 0.95
+    want = near.sum(axis=1) - 1
+    assert want.sum() >= 2 * pairs
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in lattice.near_vectors(rows, 0.95, 16).collect()}
+    got = np.array([found[k] for k in range(len(x))])
+    assert (got <= want).all() and got.sum() >= 0.9 * want.sum(), (got.sum(), want.sum())
+
+
 def test_messages_return_in_the_order_of_their_replies(spark):
     # Invented messages: 2 answers 1, 3 answers 2 and carries its quote, 4 answers 1, 5 quotes nobody known.
     rows = [
