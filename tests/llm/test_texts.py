@@ -215,3 +215,73 @@ def test_edits_keep_the_table_right(encoder):
         start = pick.randint(0, 90)
         text.replace(start, pick.randint(start, 90), letters(pick.randint(0, 9)))
         assert text.ids() == encoder.tokens(encoder.extend(text.data, []))
+
+
+MIT = """MIT License
+
+Copyright (c) 2020 A. Author
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""
+APACHE = """# Copyright 2020 A. Author. All rights reserved.
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0"""
+BSD = """Copyright (c) 2020, A. Author
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+"""
+BSD_NAMES = """
+3. Neither the name of Example Works, Inc. nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+GNU = """/* This {what} is free software{mark} you can redistribute it and/or modify
+ * it under the terms of the GNU {name}General Public License as published by
+ * the Free Software Foundation{stop} either version {version} of the License, or
+ * (at your option) any later version.
+ *
+ * This {what} is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. */"""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+
+
+def test_usual_licence_texts_are_recognised(spark):
+    gnu = lambda what, name, version, old: GNU.format(what=what, name=name, version=version, mark=";" if old else ":", stop=";" if old else ",")
+    texts = {
+        MIT: ["MIT"], APACHE: ["Apache-2.0"], BSD: ["BSD-2-Clause"], BSD + BSD_NAMES: ["BSD-3-Clause"], ISC: ["ISC"], MPL: ["MPL-2.0"],
+        gnu("program", "", "2", True): ["GPL-2.0"], gnu("program", "", "3", False): ["GPL-3.0"],
+        gnu("library", "Lesser ", "2.1", True): ["LGPL-2.1"], gnu("program", "Affero ", "3", False): ["AGPL-3.0"],
+        "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "some words\nReleased under the MIT License.\nmore words": ["MIT"], "Some words.\nAll rights reserved.": ["Proprietary"],
+        gnu("program", "", "2", True) + "\n\n" + gnu("program", "", "3", True): ["GPL-2.0", "GPL-3.0"],
+        "This is not the usual\nlicence text.": [],
+    }
+    found = defaultdict(list)
+    for r in licenses.scan_licenses(frame(spark, texts)).collect():
+        found[r.doc_id].append(r.license)
+    assert [sorted(found[k]) for k in range(len(texts))] == list(texts.values())
