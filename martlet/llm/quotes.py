@@ -3,7 +3,8 @@
 Each line of a message has a quote level (its leading ``>`` marks), and consecutive lines of one level
 are a passage. Passages and lines are normalised and hashed; quoted ones are looked up among those that
 messages of the same mailbox wrote themselves. A whole passage of one message alone counts most, then
-single lines that one message alone wrote, so greetings and signatures lead nowhere. Only a reply without any of
+single lines that one message alone wrote, so greetings and signatures lead nowhere. If the message
+answered directly is missing, the next deeper quote with a source counts. Only a reply without any of
 these goes to the earliest message with the same passage. Following these links to their start gives
 each message its conversation and its depth, and its text is returned without quotes.
 
@@ -85,13 +86,13 @@ def link_conversations(messages: DataFrame) -> DataFrame:
     """Messages (mailbox, message_id, sent, author, text) as turns of conversations.
 
     Returns one row per message: mailbox, conversation_id (the id of its first message), depth (replies
-    since then), message_id, parent_id, sent, author and text without quotes. Sorted by
+    since then, missing messages included), message_id, parent_id, sent, author and text without quotes. Sorted by
     conversation_id, depth, sent and message_id, the rows read in the order of the replies.
     """
     ensure_checkpoint_dir(messages.sparkSession)
     messages = messages.select("mailbox", "message_id", "sent", "author", "text")
     parents = (
-        quote_links(messages).where("level = 1").groupBy(*_KEY)
+        quote_links(messages).groupBy(*_KEY)
         .agg(F.max_by(F.struct("source_id", "level"), F.struct(
             F.expr("n_passages + n_lines > 0"), -F.col("level"), "n_passages", "n_lines", "n_repeated", "source_id"
         )).alias("parent"))

@@ -28,3 +28,8 @@ def test_repeated_signatures_do_not_attract_replies(spark):
     part = "\n".join(f"> {line}" for line in mails[7].split("\n")[1:])
     found = linked(spark, [*mails, f"{quoted}\n\nDone", f"{part}\n\nRead", "> Best wishes\n> Ann\n\nWho?"])
     assert [found[k] for k in (9, 10, 11)] == [(8, 1, 8), (7, 1, 7), (11, 0, None)]
+
+
+def test_a_deeper_quote_bridges_a_missing_message(spark):
+    found = linked(spark, ["Shall we meet?", "> > Shall we meet?\n> On Monday, then\n\nFine", "> Fine\n\nSee you"])
+    assert found == {0: (0, 0, None), 1: (0, 2, 0), 2: (0, 3, 1)}
