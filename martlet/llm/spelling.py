@@ -13,7 +13,8 @@ Null and empty texts have no words. Repeated documents count again. Columns othe
 
 from __future__ import annotations
 
-import string
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,10 +34,18 @@ _CLASS_VALUES = np.random.default_rng(12).integers(1, 1 << 63, CLASSES, dtype=np
 
 def word_counts(docs: DataFrame, least_letters: int, least_count: int) -> DataFrame:
     """``word, n``: the words of at least so many letters and occurrences."""
-    runs = docs.select(F.explode(F.split("text", f"[^{LETTERS}]+")).alias("run")).where(F.length("run") >= least_letters)
-    counts = runs.groupBy("run").agg(F.count("*").alias("n"))
-    lowered = F.translate("run", string.ascii_uppercase, string.ascii_lowercase)
-    return counts.groupBy(lowered.alias("word")).agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
+    run = re.compile(f"[{LETTERS}]{{{least_letters},}}")
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            counts = Counter()
+            for text in rows["text"]:
+                counts.update(run.findall(text or ""))
+            # Bytes are lower-cased from A to Z alone.
+            yield pd.DataFrame({"word": [w.encode().lower().decode() for w in counts], "n": list(counts.values())})
+
+    counts = docs.select("text").mapInPandas(counted, "word string, n long")
+    return counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
 
 
 def _letters(words: pd.Series) -> tuple[np.ndarray, np.ndarray]:
