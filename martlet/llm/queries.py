@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm import lattice, licenses, minhash, packing, quality, repeats, tokens, toxicity, warc
+from martlet.llm import extraction, lattice, licenses, minhash, packing, quality, repeats, tokens, toxicity, warc
 from martlet.sources.workspace import new_run_dir
 
 
@@ -77,3 +77,9 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that documents state."""
     return licenses.scan_licenses(_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = extraction.main_texts(_table(spark, tables_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
