@@ -160,9 +160,12 @@ def learn_extractor(sources: list[str], rounds: int = 200, penalty: float = 0.5)
 
 
 def labelled_sample(pages: DataFrame) -> list[str]:
-    """Up to ``LABELLED_PAGES`` pages that mark their article themselves, none over ``LABELLED_CHARS``."""
+    """Up to ``LABELLED_PAGES`` different pages that mark their article themselves, none over ``LABELLED_CHARS``."""
     marked = F.rlike("html", F.lit(r"(?i)<(article|main)[\s>]")) & (F.length("html") <= LABELLED_CHARS)
-    return [r.html for r in pages.where(marked).select("html").orderBy(F.xxhash64("html"), "html").limit(LABELLED_PAGES).collect()]
+    found = pages.where(marked).select("html", F.xxhash64("html").alias("h"))
+    # The digests alone are sorted, so that no task sends more than the pages that are taken.
+    taken = [r.h for r in found.select("h").distinct().orderBy("h").limit(LABELLED_PAGES).collect()]
+    return [r.html for r in found.where(F.col("h").isin(taken)).groupBy("h").agg(F.min("html").alias("html")).orderBy("h").collect()]
 
 
 def extract_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
