@@ -166,6 +166,17 @@ def loyalty_mart_incremental(
     return marts.read_loyalty_mart(store, dates.month_end(dates.to_index(day)), currency, level)
 
 
+def stored_loyalty_chain(store: MartStore, purchases: DataFrame, part_date: dt.date | str, dm_currency: str, loyalty_level: int) -> DataFrame:
+    """Every stored mart of the chain that ends at ``part_date``: its place in the chain as ``level``, 1 for the oldest, then
+    the columns of the loyalty mart."""
+    day = dates.as_date(part_date)
+    level = loy.effective_level(loyalty_level, dates.to_index(day), first_month_index(purchases))
+    chain = [f"{dates.month_end(dates.to_index(d)).isoformat()} {k}" for d, k in loyalty_chain(day, level)]
+    rows = store.read().where(F.col("mart_currency") == normalize_currency(dm_currency))
+    own = F.concat_ws(" ", "mart_date", "mart_level").isin(chain)
+    return rows.where(own).select(F.col("mart_level").cast("int").alias("level"), *marts.LOYALTY_MART_SCHEMA.fieldNames())
+
+
 def loyalty_step(purchases: DataFrame, part_date: dt.date | str, previous: DataFrame | None) -> DataFrame:
     day = dates.as_date(part_date)
     buyers = loy.buying_months(purchases, [day]).select("customer_id").distinct()

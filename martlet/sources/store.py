@@ -12,12 +12,12 @@ from collections.abc import Iterable
 from functools import reduce
 from operator import and_
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlet.sources.csv import CSV_OPTIONS
+from martlet.sources.workspace import exists
 
 
 def clear_partition(
@@ -86,17 +86,12 @@ class MartStore:
 
     def read(self) -> DataFrame:
         """Every stored row with its partition columns; empty when nothing is stored yet."""
+        if not exists(self.spark, self.root):
+            return self.spark.createDataFrame([], self.full_schema)
         reader = self.spark.read.schema(self.full_schema)
-        try:
-            if self.fmt == "csv":
-                opts = dict(CSV_OPTIONS)
-                opts["emptyValue"] = ""
-                return reader.options(**opts).csv(self.root)
-            return reader.format(self.fmt).load(self.root)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return self.spark.createDataFrame([], self.full_schema)
-            raise
+        if self.fmt == "csv":
+            return reader.options(**{**CSV_OPTIONS, "emptyValue": ""}).csv(self.root)
+        return reader.format(self.fmt).load(self.root)
 
     def inventory(self) -> DataFrame:
         """Stored marts with their row counts: one row per partition holding rows."""
