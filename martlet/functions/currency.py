@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,31 +30,36 @@ def normalized_rate_text(text: Column) -> Column:
     return F.translate(F.upper(text), "'", '"')
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed a single time, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def rate_map(text: Column) -> Column:
     """The rate text as ``map<string,double>``; null when it does not read as a JSON object of numbers.
 
     A currency named twice keeps its last value (Spark's JSON reader keeps every entry, so the
     earlier duplicates are filtered out before the map is rebuilt).
     """
-    raw = _parsed(text)
-    entries = F.map_entries(raw)
-    last_only = F.filter(
-        entries,
-        lambda e, i: ~F.exists(
-            F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))),
-            lambda later: later["key"] == e["key"],
-        ),
-    )
-    return (
-        F.when(raw.isNull(), F.lit(None))
-        .when(_unique_keys(raw), raw)
-        .otherwise(F.map_from_entries(last_only))
-    )
+
+    def last_values(raw: Column) -> Column:
+        entries = F.map_entries(raw)
+        last_only = F.filter(
+            entries,
+            lambda e, i: ~F.exists(
+                F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))),
+                lambda later: later["key"] == e["key"],
+            ),
+        )
+        return F.when(_unique_keys(raw), raw).when(raw.isNotNull(), F.map_from_entries(last_only))
+
+    return _once(_parsed(text), last_values)
 
 
 def _parsed(text: Column) -> Column:
     # The JSON reader stops at the closing brace; text that goes on behind it does not read.
-    return F.when(F.rlike(text, F.lit("\\}\\s*$")), F.from_json(normalized_rate_text(text), "map<string,double>"))
+    whole = F.when(F.rlike(text, F.lit("\\}\\s*$")), normalized_rate_text(text))
+    return F.from_json(whole, "map<string,double>")
 
 
 def _unique_keys(raw: Column) -> Column:
@@ -73,19 +79,12 @@ def rate_in_text(text: Column, currency: str) -> Column:
     """Rate of ``currency`` read straight from the rate text (the last entry for a repeated key):
     1.0 when the key is absent, null when the text does not read. Equal to
     ``rate_for(rate_map(text), currency)`` without rebuilding the whole map."""
-    raw = _parsed(text)
-    matches = F.filter(F.map_entries(raw), lambda e: e["key"] == F.lit(currency))
-    last_match = F.when(F.size(matches) == 0, F.lit(1.0)).otherwise(F.element_at(matches, -1)["value"])
-    return (
-        F.when(raw.isNull(), F.lit(None).cast("double"))
-        .when(
-            _unique_keys(raw),
-            F.when(F.array_contains(F.map_keys(raw), currency), F.try_element_at(raw, F.lit(currency))).otherwise(
-                F.lit(1.0)
-            ),
-        )
-        .otherwise(last_match)
-    )
+
+    def last_rate(raw: Column) -> Column:
+        matches = F.filter(F.map_entries(raw), lambda e: e["key"] == F.lit(currency))
+        return F.when(raw.isNotNull(), F.coalesce(F.get(matches, F.size(matches) - 1)["value"], F.when(F.size(matches) == 0, 1.0)))
+
+    return _once(_parsed(text), last_rate)
 
 
 def to_amount(value: Column) -> Column:

@@ -11,9 +11,9 @@ from martlet.functions import dates
 from martlet.operators.purchases import day_bounds, last_month_end
 from martlet.sources import tables
 
-# Defaults of the runnable jobs: report in euros with a three-month loyalty window.
+# Defaults of the runnable jobs: report in euros, every buyer of a month being loyal.
 DEFAULT_CURRENCY = "EUR"
-DEFAULT_LOYALTY_LEVEL = 3
+DEFAULT_LOYALTY_LEVEL = 1
 
 
 def load(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
