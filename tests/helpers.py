@@ -11,7 +11,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("purchases", "articles", "customers", "text_archives", "documents")
+TABLES = ("purchases", "articles", "customers", "text_archives", "documents", "events")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
