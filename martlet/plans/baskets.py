@@ -44,3 +44,45 @@ def articles_bought_together(purchases: DataFrame, one_in: int = 2000) -> DataFr
 def run_articles_bought_together(spark: SparkSession, tables_dir: str, one_in: int = 2000):
     (purchases,) = load(spark, tables_dir, "purchases")
     return articles_bought_together(purchases, one_in)
+
+
+def article_communities(links: DataFrame, most_rounds: int = 40, patience: int = 4) -> DataFrame:
+    """``article_id, community``: articles grouped so that ``links`` (article_a, article_b, baskets_both) lie within groups
+    more than chance would have it; a group is named by its smallest article.
+
+    Every article starts alone. Round after round, about half of those that would gain from it move to the group of a linked
+    article that raises modularity most. Rounds end when nobody gains, or when ``patience`` rounds in a row gained nothing."""
+    ensure_checkpoint_dir(links.sparkSession)
+    one_way = links.select(F.col("article_a").alias("node"), F.col("article_b").alias("other"), F.col("baskets_both").cast("double").alias("weight"))
+    edges = one_way.union(one_way.select("other", "node", "weight")).checkpoint()
+    groups = edges.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("community", F.col("node")).checkpoint()
+    double = groups.agg(F.sum("degree")).first()[0] or 1.0
+    best, most, since = groups, -1.0, 0
+    for number in range(most_rounds):
+        totals = groups.groupBy("community").agg(F.sum("degree").alias("total"))
+        placed = groups.join(totals.withColumnRenamed("total", "own_total"), "community").withColumnRenamed("community", "own")
+        near = edges.join(groups.select(F.col("node").alias("other"), "community"), "other").groupBy("node", "community").agg(F.sum("weight").alias("inside"))
+        stays = F.col("community") == F.col("own")
+        # What the links to a group exceed those that chance would give, the article itself left out.
+        excess = F.col("inside") - F.col("degree") * (F.col("total") - F.when(stays, F.col("degree")).otherwise(0)) / double
+        options = near.join(totals, "community").join(placed, "node").withColumn("excess", excess)
+        alone = -F.col("degree") * (F.col("own_total") - F.col("degree")) / double
+        choices = options.groupBy("node", "own", "degree", "own_total").agg(
+            F.min(F.struct((-F.col("excess")).alias("rank"), "community")).alias("to"),
+            F.max(F.when(stays, F.col("excess"))).alias("now"), F.max(F.when(stays, F.col("inside"))).alias("inside"),
+        ).withColumn("gains", -F.col("to.rank") > F.coalesce("now", alone) + 1e-9).checkpoint()
+        state = choices.agg(F.count_if("gains").alias("movers"), F.sum("inside").alias("inside"), F.sum(F.col("degree") * F.col("own_total")).alias("chance")).first()
+        quality = (state.inside or 0.0) / double - (state.chance or 0.0) / double**2
+        best, most, since = (groups, quality, 0) if quality > most + 1e-6 else (best, most, since + 1)
+        if not state.movers or since > patience:
+            break
+        moves = F.col("gains") & (F.pmod(F.xxhash64("node", F.lit(number)), F.lit(2)) == 0)
+        groups = choices.select("node", "degree", F.when(moves, F.col("to.community")).otherwise(F.col("own")).alias("community"))
+    names = best.groupBy("community").agg(F.min("node").alias("name"))
+    return best.join(names, "community").select(F.col("node").alias("article_id"), F.col("name").alias("community"))
+
+
+def run_article_communities(spark: SparkSession, tables_dir: str, one_in: int = 2000):
+    """Ranges of articles that customers buy together."""
+    (purchases,) = load(spark, tables_dir, "purchases")
+    return article_communities(articles_bought_together(purchases, one_in))
