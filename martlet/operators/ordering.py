@@ -2,12 +2,10 @@
 
 A window with ``orderBy`` and no ``partitionBy`` puts every row in a single partition. Instead:
 
-1. a seeded Bernoulli sample of the order keys gives range boundaries, which become one literal of
-   the plan; every row's bucket is then a pure function of its key, identical on every evaluation
-   and retry;
-2. each bucket is summarised (one row per bucket), the summaries' exclusive prefix is computed
-   over that table and broadcast back (its size is the bucket count, not the data);
-3. a window partitioned by bucket adds the running value inside each bucket.
+1. the rows are partitioned by ranges of the order and checkpointed, which fixes the partition each row lies in;
+2. each partition is summarised (one row per partition), the summaries' exclusive prefix is computed
+   over that table and broadcast back (its size is the number of partitions, not the data);
+3. a window within each partition adds the running value inside it.
 """
 
 from __future__ import annotations
@@ -15,42 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET = "__range_bucket"
-_AGGS = {"sum", "max"}
-_SAMPLES_PER_BUCKET = 20
-_SEED = 20240531
-# Rows that one bucket is meant to hold; the bucket count follows from it and the row count.
-ROWS_PER_BUCKET = 5_000_000
+from martlet.sources.workspace import ensure_checkpoint_dir
 
-
-def range_bucket(df: DataFrame, order_cols: list[str], buckets: int | None = None) -> tuple[Column, int]:
-    """Deterministic bucket id increasing with the ``order_cols`` key, and the bucket count.
-
-    Runs a count and a sampling job over the key columns; about 30 keys per bucket reach the
-    driver. Without ``buckets`` there is one for every ``ROWS_PER_BUCKET`` rows.
-    """
-    key = F.struct(*[F.col(c) for c in order_cols])
-    keys_only = df.select(key.alias("k"))
-    rows = keys_only.count()
-    buckets = buckets or 1 + rows // ROWS_PER_BUCKET
-    if buckets == 1 or rows == 0:
-        return F.lit(0), 1
-    fraction = min(1.0, 1.5 * buckets * _SAMPLES_PER_BUCKET / rows)
-    keys = sorted(tuple(r["k"]) for r in keys_only.sample(False, fraction, _SEED).collect())
-    step = len(keys) / buckets
-    bounds = sorted({keys[int(i * step)] for i in range(1, buckets) if int(i * step) < len(keys)})
-    if not bounds:
-        return F.lit(0), 1
-    types = {f.name: f.dataType for f in df.schema.fields}
-    known = F.array(*[
-        F.struct(*[F.lit(v).cast(types[c]).alias(c) for v, c in zip(b, order_cols)]) for b in bounds
-    ])
-    # Binary search for the number of boundaries that are not above the key.
-    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
-    bucket = F.aggregate(
-        steps, F.lit(0), lambda at, n: F.when(F.get(known, at + n - 1) <= key, at + n).otherwise(at)
-    )
-    return bucket, len(bounds) + 1
+_RANGE = "__range"
+_AGGS = {"sum": F.sum, "max": F.max}
 
 
 def running_aggregates(
@@ -59,50 +25,33 @@ def running_aggregates(
     values: dict[str, tuple[str | Column, str]],
     inclusive: bool = True,
     partitions: int | None = None,
-    summary_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per entry of ``values``: ``name -> (value column, 'sum' | 'max')``.
 
     The result for a row aggregates ``value`` over all rows before it in ``order_cols`` order
     (and the row itself when ``inclusive``). Order columns must identify rows uniquely and be
     non-null. Sums of nothing are 0; maxima of nothing are null.
-
-    ``summary_source``, when given, is a cheaper frame with the same order and value columns
-    and the same per-bucket aggregates (e.g. the raw rows behind a de-duplicated ``df`` for a
-    maximum); the key sample and the bucket summaries are read from it instead of ``df``.
     """
     for _, how in values.values():
         if how not in _AGGS:
             raise ValueError(f"unsupported running aggregate {how!r}")
-    source = df if summary_source is None else summary_source
-    bucket, n = range_bucket(source, order_cols, partitions)
-    value_cols = {f"__v_{name}": (F.col(c) if isinstance(c, str) else c) for name, (c, _) in values.items()}
-    bucketed = df.select("*", *[c.alias(k) for k, c in value_cols.items()]).withColumn(
-        _BUCKET, bucket
-    ).repartitionByRange(n, _BUCKET)
-    summarized = source.select(*[c.alias(k) for k, c in value_cols.items()], bucket.alias(_BUCKET))
-
-    def agg(how: str, col: str) -> Column:
-        return F.sum(col) if how == "sum" else F.max(col)
-
-    totals = summarized.groupBy(_BUCKET).agg(
-        *[agg(how, f"__v_{name}").alias(f"__t_{name}") for name, (_, how) in values.items()]
-    )
-    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    ensure_checkpoint_dir(df.sparkSession)
+    value_cols = [(F.col(c) if isinstance(c, str) else c).alias(f"__v_{name}") for name, (c, _) in values.items()]
+    ranged = df.select("*", *value_cols).repartitionByRange(*([partitions] if partitions else []), *order_cols)
+    ranged = ranged.withColumn(_RANGE, F.spark_partition_id()).checkpoint()
+    totals = ranged.groupBy(_RANGE).agg(*[_AGGS[how](f"__v_{name}").alias(f"__t_{name}") for name, (_, how) in values.items()])
+    before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        _BUCKET,
-        *[agg(how, f"__t_{name}").over(before).alias(f"__o_{name}") for name, (_, how) in values.items()],
+        _RANGE, *[_AGGS[how](f"__t_{name}").over(before).alias(f"__o_{name}") for name, (_, how) in values.items()]
     )
-    upto = Window.partitionBy(_BUCKET).orderBy(*order_cols).rowsBetween(
+    upto = Window.partitionBy(_RANGE).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow if inclusive else -1
     )
-    joined = bucketed.join(F.broadcast(offsets), _BUCKET, "left")
     out_cols = []
     for name, (_, how) in values.items():
-        inside = agg(how, f"__v_{name}").over(upto)
-        offset = F.col(f"__o_{name}")
+        inside, offset = _AGGS[how](f"__v_{name}").over(upto), F.col(f"__o_{name}")
         if how == "sum":
             out_cols.append((F.coalesce(offset, F.lit(0)) + F.coalesce(inside, F.lit(0))).alias(name))
         else:
             out_cols.append(F.greatest(offset, inside).alias(name))
-    return joined.select(*df.columns, *out_cols)
+    return ranged.join(F.broadcast(offsets), _RANGE, "left").select(*df.columns, *out_cols)

@@ -13,6 +13,7 @@ from martlet.functions import currency as cur
 from martlet.functions import dates
 from martlet.functions.customers import age_value
 from martlet.functions.ids import repair_article_id
+from martlet.operators.ordering import running_aggregates
 
 
 def month_ranges(months: Iterable[dt.date]) -> list[tuple[dt.date, dt.date]]:
@@ -174,20 +175,14 @@ def flag_late_rows(purchases: DataFrame, partitions: int | None = None) -> DataF
     """Distinct purchase rows with ``copies`` (how often each was sent), the parsed ``day`` and
     ``late``: the day is earlier than the day of some row with a smaller ``row_num``.
 
-    The running maximum of earlier days is computed over ``row_num`` order without a global
-    window (see :mod:`martlet.operators.ordering`).
+    The running maximum of earlier days is computed over ``row_num`` order without a global window
+    (see :mod:`martlet.operators.ordering`), from the row numbers and days alone.
     """
-    from martlet.operators.ordering import running_aggregates
-
-    cols = purchases.columns
-    grouped = purchases.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).withColumn(
-        "day", dates.parse_day("t_dat")
-    )
-    raw_days = purchases.select("row_num", dates.parse_day("t_dat").alias("day"))
+    day = dates.parse_day("t_dat")
+    # Copies share their day, so that neither makes the other late.
     running = running_aggregates(
-        grouped, ["row_num"], {"earlier_max": ("day", "max")}, inclusive=False, partitions=partitions,
-        summary_source=raw_days,
+        purchases.select("row_num", day.alias("day")), ["row_num"], {"earlier_max": ("day", "max")}, inclusive=False, partitions=partitions
     )
-    return running.withColumn(
-        "late", F.coalesce(F.col("day") < F.col("earlier_max"), F.lit(False))
-    ).drop("earlier_max")
+    late = running.where(F.col("day") < F.col("earlier_max")).select("row_num", F.lit(True).alias("late")).distinct()
+    rows = purchases.groupBy(*purchases.columns).agg(F.count(F.lit(1)).alias("copies")).withColumn("day", day)
+    return rows.join(late, "row_num", "left").select(*purchases.columns, "copies", "day", F.coalesce("late", F.lit(False)).alias("late"))

@@ -36,14 +36,7 @@ def test_empty_input(spark):
     assert running_aggregates(df, ["id"], {"s": ("v", "sum")}, partitions=4).count() == 0
 
 
-def test_many_buckets_two_level_lookup(spark):
-    from martlet.operators import ordering
-
-    rows = [(i, 1) for i in range(20000)]
-    df = spark.createDataFrame(rows, "id long, v long").repartition(4)
-    bucket, n = ordering.range_bucket(df, ["id"], 300)
-    assert n > 64
-    got = [r[0] for r in df.select("id", bucket.alias("b")).orderBy("id").select("b").collect()]
-    assert got == sorted(got) and got[0] == 0 and got[-1] == n - 1
-    out = {r["id"]: r["s"] for r in running_aggregates(df, ["id"], {"s": ("v", "sum")}, partitions=300).collect()}
+def test_many_partitions(spark):
+    df = spark.createDataFrame([(i, 1) for i in range(20000)], "id long, v long").repartition(4)
+    out = {r["id"]: r["s"] for r in running_aggregates(df, ["id"], {"s": ("v", "sum")}, partitions=100).collect()}
     assert out == {i: i + 1 for i in range(20000)}
