@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlet.functions import dates
 from martlet.functions.ids import repair_article_id
-from martlet.plans.common import load
+from martlet.plans.common import load, resolve_part_date
+from martlet.plans.marts import loyalty_mart
 from martlet.sources.workspace import ensure_checkpoint_dir
 
 
@@ -86,3 +89,33 @@ def run_article_communities(spark: SparkSession, tables_dir: str, one_in: int =
     """Ranges of articles that customers buy together."""
     (purchases,) = load(spark, tables_dir, "purchases")
     return article_communities(articles_bought_together(purchases, one_in))
+
+
+def offer_suggestions(
+    purchases: DataFrame, articles: DataFrame, customers: DataFrame, part_date: dt.date | str, dm_currency: str = "USD",
+    loyalty_level: int = 1, one_in: int = 2000, k: int = 5,
+) -> DataFrame:
+    """``customer_id, rank, article_id, score``: up to ``k`` articles to suggest to each customer with an offer for the month.
+
+    Suggested is what others bought in one basket with an article that the customer has, and the customer has not; the score is
+    the greatest share of that article's baskets that hold it. Purchases after the month don't count."""
+    day = dates.parse_day("t_dat")
+    known = purchases.where(day < F.lit(dates.month_bounds(dates.as_date(part_date))[1]))
+    pairs = articles_bought_together(known, one_in)
+    one_way = lambda a, b: pairs.select(
+        F.col(f"article_{a}").alias("has"), F.col(f"article_{b}").alias("article_id"), (F.col("baskets_both") / F.col(f"baskets_{a}")).alias("score")
+    )
+    offers = loyalty_mart(known, articles, customers, part_date, dm_currency, loyalty_level).where("offer = 1").select("customer_id")
+    has = known.select("customer_id", repair_article_id(F.col("article_id")).alias("has")).dropna().distinct().join(offers, "customer_id", "left_semi")
+    scores = has.join(one_way("a", "b").union(one_way("b", "a")), "has").groupBy("customer_id", "article_id").agg(F.max("score").alias("score"))
+    new = scores.join(has.withColumnRenamed("has", "article_id"), ["customer_id", "article_id"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "article_id"))
+    return new.withColumn("rank", rank).where(F.col("rank") <= k).select("customer_id", "rank", "article_id", "score")
+
+
+def run_offer_suggestions(
+    spark: SparkSession, tables_dir: str, part_date=None, dm_currency: str = "USD", loyalty_level: int = 1, one_in: int = 2000, k: int = 5
+) -> DataFrame:
+    purchases, articles, customers = load(spark, tables_dir, "purchases", "articles", "customers")
+    day = resolve_part_date(purchases, part_date)
+    return offer_suggestions(purchases, articles, customers, day, dm_currency, loyalty_level, one_in, k)

@@ -194,3 +194,24 @@ def run_approx_monthly_buyers(spark: SparkSession, tables_dir: str):
 def run_approx_spend_quantiles(spark: SparkSession, tables_dir: str, dm_currency: str = DEFAULT_CURRENCY):
     (purchases,) = load(spark, tables_dir, "purchases")
     return approx_spend_quantiles(purchases, dm_currency)
+
+
+def daily_exchange_rates(purchases: DataFrame) -> DataFrame:
+    """``t_dat, currency, target, rate, rows, deviating``: the rate that most purchases of a day name, how many name any, and
+    how many of these another one. Ties go to the smaller rate; each purchase counts once, however often it was sent."""
+    sent = purchases.select("row_num", dates.parse_day("t_dat").alias("t_dat"), "currency", "current_exchange_rate").distinct()
+    entries = F.map_entries(cur.rate_map(F.col("current_exchange_rate")))
+    named = sent.where("t_dat IS NOT NULL").select("t_dat", F.upper(F.trim("currency")).alias("currency"), entries.alias("named"))
+    # Names that differ only in the spaces around them are one name, too, and its last value counts.
+    later = lambda e, at: F.exists(F.slice("named", at + 2, F.size("named")), lambda other: F.trim(other["key"]) == F.trim(e["key"]))
+    rates = named.select("t_dat", "currency", F.inline(F.filter("named", lambda e, at: ~later(e, at)))).where("value IS NOT NULL")
+    counts = rates.groupBy("t_dat", "currency", F.trim("key").alias("target"), F.col("value").alias("rate")).agg(F.count("*").alias("n"))
+    usual = F.min(F.struct((-F.col("n")).alias("rank"), "rate"))
+    return counts.groupBy("t_dat", "currency", "target").agg(usual.alias("usual"), F.sum("n").alias("rows")).select(
+        "t_dat", "currency", "target", "usual.rate", "rows", (F.col("rows") + F.col("usual.rank")).alias("deviating")
+    )
+
+
+def run_daily_exchange_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (purchases,) = load(spark, tables_dir, "purchases")
+    return daily_exchange_rates(purchases)

@@ -83,3 +83,17 @@ def test_keywords(spark):
     got = [tuple(r) for r in text.document_keywords(_members(spark, "x x y w", "y v v", ""), 2).orderBy("member_index", "rank").collect()]
     two, one = round(2 * math.log(3), 6), round(math.log(3), 6)
     assert got == [("z", 0, 1, "x", 2, 1, two), ("z", 0, 2, "w", 1, 1, one), ("z", 1, 1, "v", 2, 1, two), ("z", 1, 2, "y", 1, 2, round(math.log(1.5), 6))]
+
+
+def test_offer_suggestions(spark):
+    # a and b buy 1 with 2, c and d buy 1 with 3; e has only 1 and gets both suggested, f has all, g left the club.
+    day = "2020-01-05"
+    items = {"a": "12", "b": "12", "c": "13", "d": "134", "e": "1", "f": "123", "g": "1"}
+    rows = _purchases(spark, [(day, who, f"10000000{n}", 1.0) for who, bought in items.items() for n in bought] + [("2020-02-01", "e", "100000002", 1.0)])
+    people = spark.createDataFrame([(c, None, None, "LEFT CLUB" if c == "g" else "ACTIVE", "Regularly", None, None) for c in items], CUSTOMERS_SCHEMA)
+    articles = spark.createDataFrame([], "article_id string, product_group_name string")
+    got = {(r.customer_id, r["rank"], r.article_id[-1], round(r.score, 4)) for r in baskets.offer_suggestions(rows, articles, people, "2020-01-31", one_in=7, k=2).collect()}
+    assert got == {
+        ("a", 1, "3", 0.4286), ("a", 2, "4", 0.1429), ("b", 1, "3", 0.4286), ("b", 2, "4", 0.1429), ("c", 1, "2", 0.4286),
+        ("c", 2, "4", 0.3333), ("d", 1, "2", 0.4286), ("e", 1, "2", 0.4286), ("e", 2, "3", 0.4286), ("f", 1, "4", 0.3333),
+    }
