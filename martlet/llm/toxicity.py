@@ -113,7 +113,10 @@ class Tagger:
 
     def read(self, text: str | None) -> tuple[float, list[dict]]:
         """The score of a whole text and its toxic spans, as character offsets with probabilities."""
-        words = (text or "").split() if (text or "").isascii() else _WORD.findall(text)
+        text = text or ""
+        # Splitting is faster, but also splits at these four.
+        plain = text.isascii() and not any(c in text for c in "\x1c\x1d\x1e\x1f")
+        words = text.split() if plain else _WORD.findall(text)
         potentials = list(map(self.potential, words))
         places = [i for i, p in enumerate(potentials) if p]
         if not places:

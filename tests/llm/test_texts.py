@@ -285,3 +285,10 @@ def test_usual_licence_texts_are_recognised(spark):
     for r in licenses.scan_licenses(frame(spark, texts)).collect():
         found[r.doc_id].append(r.license)
     assert [sorted(found[k]) for k in range(len(texts))] == list(texts.values())
+
+
+def test_spans_stand_where_the_word_does():
+    # Separators that aren't white space belong to the word around them.
+    tagger = toxicity.Tagger({feature: 9.0 for feature in toxicity.word_features("grub")}, -6.0)
+    for text in ("a\x1cb c grub d e", "a b\tc grub d e", "é\x1fb c grub"):
+        assert [text[s["start"] : s["end"]] for s in tagger.read(text)[1]] == ["grub"]
