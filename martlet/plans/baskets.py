@@ -11,7 +11,7 @@ from martlet.functions import dates
 from martlet.functions.ids import repair_article_id
 from martlet.plans.common import load, resolve_part_date
 from martlet.plans.marts import loyalty_mart
-from martlet.sources.workspace import ensure_checkpoint_dir
+from martlet.sources.workspace import ensure_checkpoint_dir, new_run_dir
 
 
 def articles_bought_together(purchases: DataFrame, one_in: int = 2000) -> DataFrame:
@@ -55,7 +55,9 @@ def article_communities(links: DataFrame, most_rounds: int = 40, patience: int =
 
     Every article starts alone. Round after round, about half of those that would gain from it move to the group of a linked
     article that raises modularity most. Rounds end when nobody gains, or when ``patience`` rounds in a row gained nothing."""
-    ensure_checkpoint_dir(links.sparkSession)
+    spark = links.sparkSession
+    ensure_checkpoint_dir(spark)
+    folder = new_run_dir(spark, "communities")
     one_way = links.select(F.col("article_a").alias("node"), F.col("article_b").alias("other"), F.col("baskets_both").cast("double").alias("weight"))
     edges = one_way.union(one_way.select("other", "node", "weight")).checkpoint()
     groups = edges.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("community", F.col("node")).checkpoint()
@@ -73,7 +75,10 @@ def article_communities(links: DataFrame, most_rounds: int = 40, patience: int =
         choices = options.groupBy("node", "own", "degree", "own_total").agg(
             F.min(F.struct((-F.col("excess")).alias("rank"), "community")).alias("to"),
             F.max(F.when(stays, F.col("excess"))).alias("now"), F.max(F.when(stays, F.col("inside"))).alias("inside"),
-        ).withColumn("gains", -F.col("to.rank") > F.coalesce("now", alone) + 1e-9).checkpoint()
+        ).withColumn("gains", -F.col("to.rank") > F.coalesce("now", alone) + 1e-9)
+        # Written and read, a round leaves nothing behind in the plan of the next one.
+        choices.write.parquet(f"{folder}/{number}")
+        choices = spark.read.schema(choices.schema).parquet(f"{folder}/{number}")
         state = choices.agg(F.count_if("gains").alias("movers"), F.sum("inside").alias("inside"), F.sum(F.col("degree") * F.col("own_total")).alias("chance")).first()
         quality = (state.inside or 0.0) / double - (state.chance or 0.0) / double**2
         best, most, since = (groups, quality, 0) if quality > most + 1e-6 else (best, most, since + 1)
