@@ -44,7 +44,7 @@ def test_loyalty_mart_independent_of_partition_count(spark, small_dir):
 
 def test_sort_merge_joins_give_the_same_marts(spark, small_dir):
     with session_conf(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
-        plan_df = marts.run_loyalty_mart(spark, small_dir)
+        plan_df = marts.run_loyalty_mart(spark, small_dir, loyalty_level=3)
         assert_same(plan_df, duck(small_dir), (SQL_DIR / "loyalty_mart.sql").read_text())
         tables = load(spark, small_dir, "purchases", "articles", "customers")
         explained = marts.loyalty_mart(*tables, "2020-12-31", "EUR", 3)._jdf.queryExecution().executedPlan().toString()
