@@ -7,9 +7,9 @@ labels that occur more than once, from the text around them.
 
 Within a task, suffixes that begin a repeat are sorted, the common prefixes of neighbours are taken,
 and one scan with a stack builds the tree of common-prefix intervals. An interval whose suffixes
-follow different bytes cannot be extended to the left: it is a maximal repeat, and every suffix is
-assigned to the longest one that holds it. An interval's further occurrences are those of the
-intervals within it.
+follow different bytes cannot be extended to the left: it is a maximal repeat, and all its suffixes are
+occurrences, those of the intervals within it included. What these repeats cover is what a text
+shares with others or with itself.
 
 Texts are handled as UTF-8 bytes. Null texts count as empty; texts shorter than the least length
 hold no repeat. Ids must be unique. Columns other than the id and the text are ignored.
@@ -18,6 +18,7 @@ hold no repeat. Ids must be unique. Columns other than the id and the text are i
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from martlet.llm.columns import free_name
 from martlet.llm.groups import whole_groups
-from martlet.llm.hashing import mix, window_hashes
+from martlet.llm.hashing import window_hashes
 from martlet.sources.workspace import new_run_dir
 
 #: Occurrences of one label that a task takes at once; more are dealt out, and what is left single is compared by hash.
@@ -77,49 +78,42 @@ def common_prefix(a: bytes, b: bytes) -> int:
     return low
 
 
-def interval_tree(common: list[int], before: list[int], least: int) -> list[tuple[int, int]]:
-    """The longest maximal repeat of each suffix, as its length and the position of its first suffix in the array.
+def interval_tree(common: list[int], before: list[int], least: int) -> list[tuple[int, int, int]]:
+    """The maximal repeats of at least ``least`` bytes: length, first and last suffix in the array, inner intervals first.
 
     ``common[i]`` is the common prefix of the sorted suffixes i - 1 and i, and ``before`` the byte before each
-    suffix, or -1 where nothing is known of it. Suffixes without a repeat of ``least`` bytes get (0, position).
+    suffix, or -1 where its left neighbour is not in the array.
     """
-    found = [(0, i) for i in range(len(before))]
-    open_intervals = [[0, 0, -1, []]]  # common prefix, first suffix, byte before all of them or -1, suffixes not assigned
-
-    def add(interval: list, part: list) -> None:
-        if interval[2] != part[2]:
-            interval[2] = -1
-        if len(interval[3]) < len(part[3]):
-            interval[3], part[3] = part[3], interval[3]
-        interval[3] += part[3]
-
+    found, open_intervals = [], []  # open ones: common prefix, first suffix, byte before all of them or -1
     for i, byte in enumerate(before):
         after = common[i + 1] if i + 1 < len(before) else 0
-        part = [0, i, byte, [i]]
-        while open_intervals[-1][0] > after:
-            interval = open_intervals.pop()
-            add(interval, part)
-            if interval[2] == -1 and interval[0] >= least:
-                for k in interval[3]:
-                    found[k] = interval[0], interval[1]
-                interval[3] = []
-            part = interval
-        if open_intervals[-1][0] == after:
-            add(open_intervals[-1], part)
-        else:
-            open_intervals.append([after, part[1], part[2], part[3]])
+        first = i
+        while open_intervals and open_intervals[-1][0] > after:
+            length, first, other = open_intervals.pop()
+            byte = byte if byte == other else -1
+            if byte == -1:
+                found.append((length, first, i))
+        if open_intervals and open_intervals[-1][0] == after:
+            if open_intervals[-1][2] != byte:
+                open_intervals[-1][2] = -1
+        elif after >= least:
+            open_intervals.append([after, first, byte])
     return found
 
 
-def _repeats(least: int):
+def _repeats(least: int, longest: bool):
     def repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, "block"):
-            yield _batch_repeats(rows, least)
+            yield _batch_repeats(rows, least, longest)
 
     return repeats
 
 
-def _batch_repeats(rows: pd.DataFrame, least: int) -> pd.DataFrame:
+def _name(repeat: bytes) -> int:
+    return int.from_bytes(blake2b(repeat, digest_size=8).digest(), "little", signed=True)
+
+
+def _batch_repeats(rows: pd.DataFrame, least: int, longest: bool) -> pd.DataFrame:
     contexts = rows["context"].tolist()
     data = np.frombuffer(b"".join(contexts), np.uint8)
     ends = np.cumsum([len(c) for c in contexts])
@@ -136,29 +130,36 @@ def _batch_repeats(rows: pd.DataFrame, least: int) -> pd.DataFrame:
     begins_here = (np.minimum.reduceat(before, edges) != np.maximum.reduceat(before, edges)) | (np.minimum.reduceat(before, edges) < 0)
     chosen = np.repeat((times > 1) & begins_here, times)
     picked, group = order[chosen], np.repeat(edges, times)[chosen]
-    # Of equal stretches in one range the first and the last are enough: they cover all between them.
+    # Equal stretches in one range overlap, so the text between them is periodic: the first and the last stand for the run.
     by_range = np.lexsort((offset[picked], owner[picked], group))
     picked, group = picked[by_range], group[by_range]
     new = np.concatenate([[True], (group[1:] != group[:-1]) | (owner[picked][1:] != owner[picked][:-1])]) if len(picked) else np.empty(0, bool)
-    picked = picked[new | np.append(new[1:], True)] if len(picked) else picked
-
-    suffixes = sorted((contexts[k][o:], i) for i, k, o in zip(picked.tolist(), owner[picked].tolist(), offset[picked].tolist(), strict=True))
-    common = [0, *(common_prefix(a[0], b[0]) for a, b in zip(suffixes, suffixes[1:], strict=False))]
-    where = np.array([i for _, i in suffixes], np.int64)
-    byte_before = np.where(offset[where] == 0, -1, data[np.maximum(at[where] - 1, 0)].astype(np.int64)).tolist()
-    tree = interval_tree(common, byte_before, least)
-    lengths = np.array([n for n, _ in tree], np.int64)
-    first = where[[k for _, k in tree]] if len(tree) else where
-    names = mix(hashes[first] + lengths.astype(np.uint64)).view(np.int64)
-    # In periodic text the repeats of one range overlap more often than they are listed: the first one stands for their union.
-    again = order[np.repeat(times > 1, times)]
-    ends_at, begins_at = np.zeros(len(rows), np.int64), np.full(len(rows), len(data))
-    np.maximum.at(ends_at, owner[again], offset[again] + least)
-    np.minimum.at(begins_at, owner[again], offset[again])
-    union = np.where(offset[where] == begins_at[owner[where]], ends_at[owner[where]] - offset[where], 0)
-    lengths = np.where(lengths > 0, np.maximum(lengths, union), 0)
-    out = {"doc_id": rows["doc_id"].to_numpy()[owner[where]], "start": rows["start"].to_numpy()[owner[where]] + offset[where], "length": lengths, "repeat_id": names}
-    frame = pd.DataFrame(out)[lengths > 0]
+    ends_run = np.append(new[1:], True) if len(picked) else new
+    # The left neighbour of a run's last stretch lies within the run and is left out of the array.
+    first_byte = np.where(new & (offset[picked] > 0), data[np.maximum(at[picked] - 1, 0)].astype(np.int64), -1)
+    picked, first_byte = picked[new | ends_run], first_byte[new | ends_run]
+
+    texts = [contexts[k][o:] for k, o in zip(owner[picked].tolist(), offset[picked].tolist(), strict=True)]
+    array = sorted(range(len(texts)), key=texts.__getitem__)
+    texts = [texts[k] for k in array]
+    common = [0, *(common_prefix(a, b) for a, b in zip(texts, texts[1:], strict=False))]
+    tree = interval_tree(common, first_byte[array].tolist(), least)
+    names = np.array([_name(texts[first][:length]) for length, first, _ in tree], np.int64)
+    spans = np.array(tree, np.int64).reshape(-1, 3)
+    if longest:
+        inner = np.full(len(texts), -1)
+        for k in range(len(tree) - 1, -1, -1):
+            inner[tree[k][1] : tree[k][2] + 1] = k
+        member, repeat = np.flatnonzero(inner >= 0), inner[inner >= 0]
+    else:
+        sizes = spans[:, 2] - spans[:, 1] + 1
+        repeat = np.repeat(np.arange(len(tree)), sizes)
+        member = np.arange(len(repeat)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + spans[repeat, 1]
+    where = picked[array][member] if len(member) else np.empty(0, np.int64)
+    frame = pd.DataFrame({
+        "doc_id": rows["doc_id"].to_numpy()[owner[where]], "start": rows["start"].to_numpy()[owner[where]] + offset[where],
+        "length": spans[repeat, 0], "repeat_id": names[repeat],
+    })
     # For labels dealt out over several tasks: one occurrence of each stretch, named by its hash, with length 0.
     dealt = rows["dealt"].to_numpy()[owner[order[edges]]]
     single = order[edges][dealt]
@@ -168,10 +169,13 @@ def _batch_repeats(rows: pd.DataFrame, least: int) -> pd.DataFrame:
     return frame
 
 
-def find_repeats(docs: DataFrame, least: int = 200, block: int = BLOCK) -> DataFrame:
-    """Occurrences of maximal repeats of at least ``least`` bytes: doc_id, start, length and repeat_id.
+def find_repeats(docs: DataFrame, least: int = 200, block: int = BLOCK, longest: bool = False) -> DataFrame:
+    """All occurrences of each maximal repeat of at least ``least`` bytes: doc_id, start, length and repeat_id.
 
-    Repeats longer than the text around one label are given in parts that overlap.
+    With ``longest``, each place is listed under its longest repeat only, which covers the same bytes with fewer rows.
+    Repeats longer than the text around one label are given in parts that overlap. Where a repeat overlaps itself, its
+    first and last occurrence in the run are listed. A label with more than ``block`` places is dealt out: repeats between
+    its tasks are listed as stretches of the least length, which cover the same bytes.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text").where(F.octet_length("text") >= least)
@@ -210,7 +214,7 @@ def find_repeats(docs: DataFrame, least: int = 200, block: int = BLOCK) -> DataF
 
     found = (
         docs.join(wanted, "doc_id").mapInPandas(contexts, "doc_id long, start long, count int, block long, dealt boolean, context binary")
-        .repartition("block").sortWithinPartitions("block").mapInPandas(_repeats(least), _OCCURRENCE)
+        .repartition("block").sortWithinPartitions("block").mapInPandas(_repeats(least, longest), _OCCURRENCE)
     )
     out = new_run_dir(spark, "repeats")
     found.write.parquet(out)
@@ -238,7 +242,7 @@ def _cut(text: str | None, spans: list | None) -> tuple[int, int, int, bytes]:
 
 
 def _spans(docs: DataFrame, least: int, block: int) -> DataFrame:
-    found = find_repeats(docs, least, block)
+    found = find_repeats(docs, least, block, longest=True)
     return found.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("spans"))
 
 

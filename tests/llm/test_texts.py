@@ -102,7 +102,46 @@ def test_interval_tree_names_the_maximal_repeat():
     # Suffixes of "xabcy" and "zabcw" from "abc" and "bc": only "abc" is preceded by different letters.
     suffixes = [(b"abcw", ord("z")), (b"abcy", ord("x")), (b"bcw", ord("a")), (b"bcy", ord("a"))]
     common = [0, 3, 0, 2]
-    assert repeats.interval_tree(common, [b for _, b in suffixes], 2) == [(3, 0), (3, 0), (0, 2), (0, 3)]
+    assert repeats.interval_tree(common, [b for _, b in suffixes], 2) == [(3, 0, 1)]
+
+
+def test_interval_tree_lists_outer_repeats_with_all_their_suffixes():
+    suffixes = [b"abcd1", b"abcd2", b"abcx", b"abz", b"q"]
+    common = [0, *map(repeats.common_prefix, suffixes, suffixes[1:])]
+    assert repeats.interval_tree(common, [1, 2, 3, 4, 5], 2) == [(4, 0, 1), (3, 0, 2), (2, 0, 3)]
+    assert repeats.interval_tree(common, [1, 1, 3, 3, 5], 3) == [(3, 0, 2)]
+
+
+def test_repeats_list_every_place_where_they_occur(spark):
+    pick, least = random.Random(8), 30
+    word = lambda n: "".join(pick.choice("abcdefgh") for _ in range(n))
+    passages = [word(70) for _ in range(4)]
+    cut = lambda p: p[pick.randint(0, 25) : pick.randint(45, 70)]
+    data = [(word(pick.randint(1, 20)) + cut(pick.choice(passages)) + word(9) + cut(pick.choice(passages)) + word(5)).encode() for _ in range(40)]
+    found = defaultdict(set)
+    for r in repeats.find_repeats(frame(spark, [d.decode() for d in data]), least).collect():
+        found[data[r.doc_id][r.start : r.start + r.length], r.repeat_id].add((r.doc_id, r.start))
+    assert len({text for text, _ in found}) == len({name for _, name in found}) == len(found)
+    found = {text: places for (text, _), places in found.items()}
+
+    labels = []
+    for d in data:
+        starts, counts, values, _ = repeats.labels(np.frombuffer(d, np.uint8), least)
+        labels.append(np.repeat(values, counts))
+    expected, whole = 0, lambda places, length: all(len(set(labels[k][s : s + length - least + 1])) == 1 for k, s in places)
+    for length in range(least, 71):
+        places = defaultdict(set)
+        for k, d in enumerate(data):
+            for s in range(len(d) - length + 1):
+                places[d[s : s + length]].add((k, s))
+        for text, at in places.items():
+            if text in found:
+                assert found[text] == at
+            around = [{data[k][s - 1] if s else -k - 1 for k, s in at}, {data[k][s + length] if s + length < len(data[k]) else -k - 1 for k, s in at}]
+            if len(at) > 1 and min(map(len, around)) > 1 and whole(at, length):
+                expected += 1
+                assert text in found
+    assert expected > 20
 
 
 def test_text_statistics_equal_plain_counts(spark):
