@@ -29,8 +29,6 @@ LABELLED_ROWS = 8_000
 #: A feature must occur in so many toxic documents, and so many times their share among clean ones.
 LEAST_TOXIC_DOCS = 5
 LEAST_RATIO = 20.0
-#: The strongest features kept.
-MOST_FEATURES = 5_000
 #: Share of score from which a document counts as toxic.
 THRESHOLD = 0.3
 _PREFIXES = (4, 5, 6)
@@ -176,7 +174,7 @@ def _learn(labelled: DataFrame) -> Tagger:
         for r in labelled.mapInPandas(_document_features, "feature string, toxic long, clean long")
         .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") >= LEAST_TOXIC_DOCS) & (ratio >= LEAST_RATIO))
-        .orderBy(F.desc("toxic"), "feature").limit(MOST_FEATURES).collect()
+        .orderBy(F.desc("toxic"), "feature").collect()  # no more than the bounded sample holds
     ]
     number = {f: k for k, f in enumerate(features)}
 
