@@ -144,7 +144,7 @@ def _batch_repeats(rows: pd.DataFrame, least: int, longest: bool) -> pd.DataFram
     texts = [texts[k] for k in array]
     common = [0, *(common_prefix(a, b) for a, b in zip(texts, texts[1:], strict=False))]
     tree = interval_tree(common, first_byte[array].tolist(), least)
-    names = np.array([_name(texts[first][:length]) for length, first, _ in tree], np.int64)
+    names = np.array([0 if longest else _name(texts[first][:length]) for length, first, _ in tree], np.int64)
     spans = np.array(tree, np.int64).reshape(-1, 3)
     if longest:
         inner = np.full(len(texts), -1)
@@ -162,7 +162,7 @@ def _batch_repeats(rows: pd.DataFrame, least: int, longest: bool) -> pd.DataFram
     })
     # For labels dealt out over several tasks: one occurrence of each stretch, named by its hash, with length 0.
     dealt = rows["dealt"].to_numpy()[owner[order[edges]]]
-    single = order[edges][dealt]
+    single = np.sort(order[edges][dealt])  # in the order of the texts, which compresses well
     if len(single):
         single_rows = {"doc_id": rows["doc_id"].to_numpy()[owner[single]], "start": rows["start"].to_numpy()[owner[single]] + offset[single], "length": 0, "repeat_id": hashes[single].view(np.int64)}
         frame = pd.concat([frame, pd.DataFrame(single_rows)], ignore_index=True)
@@ -172,7 +172,8 @@ def _batch_repeats(rows: pd.DataFrame, least: int, longest: bool) -> pd.DataFram
 def find_repeats(docs: DataFrame, least: int = 200, block: int = BLOCK, longest: bool = False) -> DataFrame:
     """All occurrences of each maximal repeat of at least ``least`` bytes: doc_id, start, length and repeat_id.
 
-    With ``longest``, each place is listed under its longest repeat only, which covers the same bytes with fewer rows.
+    With ``longest``, each place is listed once, with the length of its longest repeat and without the repeat's id, which
+    covers the same bytes with fewer rows.
     Repeats longer than the text around one label are given in parts that overlap. Where a repeat overlaps itself, its
     first and last occurrence in the run are listed. A label with more than ``block`` places is dealt out: repeats between
     its tasks are listed as stretches of the least length, which cover the same bytes.
@@ -217,7 +218,7 @@ def find_repeats(docs: DataFrame, least: int = 200, block: int = BLOCK, longest:
         .repartition("block").sortWithinPartitions("block").mapInPandas(_repeats(least, longest), _OCCURRENCE)
     )
     out = new_run_dir(spark, "repeats")
-    found.write.parquet(out)
+    found.write.option("compression", "zstd").parquet(out)
     found = spark.read.schema(_OCCURRENCE).parquet(out)
     across = found.where("length = 0")
     again = across.groupBy("repeat_id").agg(F.count("*").alias("n")).where("n > 1")
