@@ -51,3 +51,11 @@ def test_phrases_equal_a_scan_of_the_texts(spark, scratch_dir):
             if starts:
                 wanted.add((phrase, "a.zip", k, len(starts), starts[0]))
     assert {tuple(r) for r in found} == wanted and len(found) == len(wanted)
+
+
+def test_phrases_of_common_words_are_looked_up_by_neighbours(spark, scratch_dir):
+    # An invented text in which two common words stand side by side once only.
+    docs = spark.createDataFrame([("a.zip", 0, "of a " * 50 + "in of the " + "the x " * 50)], "path string, member_index int, text string")
+    phrases.write_index(docs, scratch_dir)
+    stored = spark.read.parquet(f"{scratch_dir}/postings").where("token = 'of' AND next = 'the'").select("positions").collect()
+    assert [tuple(r.positions) for r in stored] == [(101,)]
