@@ -1,19 +1,16 @@
 """Purchase streaks and loyalty flags kept current while purchases arrive.
 
-A first stateful step lets each buying month of a customer through once, which removes re-sent rows and keeps a customer
-with very many purchases from filling one task. A second one holds the months of each customer and reports their latest run
-whenever a month is new, so late rows close gaps however late they are. Customers lapse by comparison with the latest
-month of all, which is made on reading: no row of theirs is needed when a later month begins.
+The different months in which each customer bought are held as state, and the latest run of them is reported whenever the
+customer buys, so late rows close gaps however late they are. Months are few however much a customer buys, and re-sent rows
+add none. Customers lapse by comparison with the latest month of all, which is made on reading: no row of theirs is needed
+when a later month begins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from martlet.functions import dates
 from martlet.operators.purchases import in_months
@@ -23,24 +20,13 @@ from martlet.streaming.purchases import read_purchase_stream
 RUNS = "customer_id string, first_month int, last_month int, run int, months int"
 
 
-class BuyingMonths(StatefulProcessor):
-    """Holds the months (as indexes) in which one customer bought."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.months = handle.getValueState("months", "months array<int>")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        known = self.months.get()
-        months = set(known[0]) if known else set()
-        for batch in rows:
-            months.update(batch["m"].tolist())
-        self.months.update((sorted(months),))
-        run = 1
-        while max(months) - run in months:
-            run += 1
-        yield pd.DataFrame({
-            "customer_id": [key[0]], "first_month": [min(months)], "last_month": [max(months)], "run": [run], "months": [len(months)]
-        })
+def latest_runs(buyers: DataFrame) -> DataFrame:
+    """The run of consecutive months that ends each customer's buying months (column ``held``, as indexes)."""
+    months = buyers.select("customer_id", F.sort_array("held").alias("held"))
+    last, size = F.element_at("held", -1), F.size("held")
+    # Months of the run lie as far from the last one as their places do.
+    run = F.size(F.filter("held", lambda m, at: last - m == size - 1 - at))
+    return months.select("customer_id", F.element_at("held", 1).alias("first_month"), last.alias("last_month"), run.alias("run"), size.alias("months"))
 
 
 def start_loyalty(
@@ -49,7 +35,7 @@ def start_loyalty(
     """Keep the latest run of buying months of every customer under ``runs_path``."""
     purchases = read_purchase_stream(spark, source_dir, files_per_batch)
     months = purchases.where(in_months(None)).select("customer_id", dates.month_index(dates.parse_day("t_dat")).alias("m"))
-    return start_keyed(months.dropDuplicates(), ["customer_id"], BuyingMonths(), RUNS, runs_path, checkpoint_path, available_now)
+    return start_keyed(months, ["customer_id"], F.collect_set("m").alias("held"), latest_runs, runs_path, checkpoint_path, available_now)
 
 
 def read_loyalty(spark: SparkSession, runs_path: str, loyalty_level: int = 1) -> DataFrame:

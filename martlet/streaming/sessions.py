@@ -8,12 +8,9 @@ reading, where only the first and the last session of each day can take part.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from martlet.streaming.keyed import start_keyed
 
@@ -23,38 +20,23 @@ DAYS = f"user_id bigint, day date, known int, sessions array<struct<{_SESSION}>>
 GAP = dt.timedelta(minutes=30)
 
 
-class DaySessions(StatefulProcessor):
-    """Holds the different events of one user on one day."""
-
-    def __init__(self, gap: dt.timedelta) -> None:
-        self.gap = gap // dt.timedelta(microseconds=1)
+def day_sessions(days: DataFrame, gap: dt.timedelta) -> DataFrame:
+    """The sessions of each user and day from its different events (column ``held``)."""
+    session = lambda start, end, events, purchases, value: F.struct(
+        start.alias("session_start"), end.alias("session_end"), events.alias("events"), purchases.alias("purchases"), value.alias("value")
+    )
+    bought = lambda e: e["purchase"].cast("long")
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.events = handle.getListState("events", "digest string, at bigint, purchase boolean, value double")
+    def add(found: Column, e: Column) -> Column:
+        last = F.get(found, F.size(found) - 1)
+        value = F.when(last["value"].isNull(), e["value"]).otherwise(last["value"] + F.coalesce(e["value"], F.lit(0.0)))
+        grown = session(last["session_start"], e["ts"], last["events"] + 1, last["purchases"] + bought(e), value)
+        begun = session(e["ts"], e["ts"], F.lit(1).cast("long"), bought(e), e["value"])
+        goes_on = e["ts"] - last["session_end"] <= F.lit(gap)
+        return F.when(goes_on, F.concat(F.slice(found, F.lit(1), F.size(found) - 1), F.array(grown))).otherwise(F.concat(found, F.array(begun)))
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        known = {event[0]: tuple(event) for event in self.events.get()}
-        new = {}
-        for batch in rows:
-            at = batch["ts"].astype("datetime64[us]").astype("int64").tolist()
-            values = batch["value"].astype(object).where(batch["value"].notna(), None)
-            for event in zip(batch["digest"], at, batch["purchase"].tolist(), values, strict=True):
-                if event[0] not in known:
-                    new[event[0]] = event
-        if not new:
-            return
-        self.events.appendList(list(new.values()))
-        sessions: list[list] = []
-        for _, at, purchase, value in sorted([*known.values(), *new.values()], key=lambda event: (event[1], event[0])):
-            if not sessions or at - sessions[-1][1] > self.gap:
-                sessions.append([at, at, 0, 0, None])
-            last = sessions[-1]
-            last[1:4] = at, last[2] + 1, last[3] + bool(purchase)
-            last[4] = last[4] if value is None else value + (last[4] or 0.0)
-        names = ["session_start", "session_end", "events", "purchases", "value"]
-        moment = lambda at: dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=at)
-        found = [dict(zip(names, (moment(s[0]), moment(s[1]), *s[2:]), strict=True)) for s in sessions]
-        yield pd.DataFrame({"user_id": [key[0]], "day": [key[1]], "known": [len(known) + len(new)], "sessions": [found]})
+    none = F.array().cast(f"array<struct<{_SESSION}>>")
+    return days.select("user_id", "day", F.size("held").alias("known"), F.aggregate(F.sort_array("held"), none, add).alias("sessions"))
 
 
 def start_sessions(
@@ -66,7 +48,8 @@ def start_sessions(
         "user_id", F.to_date("ts").alias("day"), "ts", "value", (F.col("event_type") == "purchase").alias("purchase"),
         F.md5(F.to_json(F.struct(*events.columns)).cast("binary")).alias("digest"),
     ).fillna(False, ["purchase"])
-    return start_keyed(slim, ["user_id", "day"], DaySessions(gap), DAYS, days_path, checkpoint_path, available_now)
+    events_of_day = F.collect_set(F.struct("ts", "digest", "purchase", "value")).alias("held")
+    return start_keyed(slim, ["user_id", "day"], events_of_day, lambda days: day_sessions(days, gap), days_path, checkpoint_path, available_now)
 
 
 def read_sessions(spark: SparkSession, days_path: str, gap: dt.timedelta = GAP) -> DataFrame:

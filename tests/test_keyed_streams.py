@@ -36,6 +36,17 @@ def test_sessions_in_any_order(spark, scratch_dir, batches):
     assert {tuple(r) for r in sessions.read_sessions(spark, f"{scratch_dir}/days", HOUR).collect()} == SESSIONS
 
 
+def test_sessions_and_runs_follow_from_what_is_held(spark):
+    at = lambda hours: _MIDNIGHT + hours * HOUR
+    # Invented events of one day: two sessions, in the second of which only one event has a value.
+    held = [(at(9), "c", True, None), (at(1), "a", False, None), (at(8), "b", False, 2.5)]
+    days = spark.createDataFrame([(7, _MIDNIGHT.date(), held)], "user_id long, day date, held array<struct<ts timestamp_ntz, digest string, purchase boolean, value double>>")
+    (row,) = sessions.day_sessions(days, HOUR).collect()
+    assert row.known == 3 and [tuple(s) for s in row.sessions] == [(at(1), at(1), 1, 0, None), (at(8), at(9), 2, 1, 2.5)]
+    runs = loyalty.latest_runs(spark.createDataFrame([("a", [9, 4, 7, 8, 5]), ("b", [3])], "customer_id string, held array<int>"))
+    assert {tuple(r) for r in runs.collect()} == {("a", 4, 9, 3, 5), ("b", 3, 3, 1, 1)}
+
+
 @pytest.mark.parametrize("ascending", [True, False])
 def test_loyalty_in_any_order(spark, scratch_dir, ascending):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
