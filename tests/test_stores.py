@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -165,3 +166,11 @@ def test_loyalty_history_returns_its_own_currency_only(spark, small_dir, scratch
 def test_rate_text_with_more_behind_its_brace_does_not_read(spark):
     df = spark.createDataFrame([("{'usd': 0.5} junk",), ("{'usd': 0.5} ",)], "t string")
     assert [r[0] for r in df.select(rate_in_text(F.col("t"), "USD")).collect()] == [None, 0.5]
+
+
+def test_a_merge_leaves_nothing_but_its_tables(spark, scratch_dir):
+    kept = lambda: sum(len(files) for _, _, files in os.walk(spark.sparkContext.getCheckpointDir().removeprefix("file:")))
+    ingest.merge_purchases(spark, _tiny(spark, ["2020-01-05", "2020-02-05"]), f"{scratch_dir}/t", f"{scratch_dir}/q", "a")
+    before = kept()
+    ingest.merge_purchases(spark, _tiny(spark, ["2020-03-05"]), f"{scratch_dir}/t", f"{scratch_dir}/q", "b")
+    assert kept() == before and ingest.read_typed_purchases(spark, f"{scratch_dir}/t").count() == 2
