@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from martlet.operators.ordering import running_aggregates
+from martlet.operators.purchases import late_row_nums
 
 
 def test_running_sum_and_max_match_sequential(spark):
@@ -40,3 +41,8 @@ def test_many_partitions(spark):
     df = spark.createDataFrame([(i, 1) for i in range(20000)], "id long, v long").repartition(4)
     out = {r["id"]: r["s"] for r in running_aggregates(df, ["id"], {"s": ("v", "sum")}, partitions=100).collect()}
     assert out == {i: i + 1 for i in range(20000)}
+
+
+def test_late_purchases_are_found_by_number(spark):
+    rows = spark.createDataFrame([(1, "2020-01-05"), (2, "2020-01-04"), (2, "2020-01-04"), (3, "bad"), (4, "2020-01-05")], "row_num long, t_dat string")
+    assert [r.row_num for r in late_row_nums(rows).collect()] == [2]
