@@ -117,7 +117,7 @@ def product_group_counts(purchases: DataFrame, articles: DataFrame, part_date: d
 def favourite_product_group(purchases: DataFrame, articles: DataFrame, part_date: dt.date | str) -> DataFrame:
     day = dates.as_date(part_date)
     prepared = prepare_purchases(purchases, articles, [day], None)
-    return buyer_metrics(prepared, ["customer_id"]).select(
+    return buyer_metrics(prepared, ["month", "customer_id"]).select(
         "customer_id", "most_freq_product_group_name", "number_of_product_groups"
     )
 
@@ -125,7 +125,7 @@ def favourite_product_group(purchases: DataFrame, articles: DataFrame, part_date
 def dearest_article(purchases: DataFrame, part_date: dt.date | str, dm_currency: str = "USD") -> DataFrame:
     day = dates.as_date(part_date)
     prepared = prepare_purchases(purchases, None, [day], cur.normalize_currency(dm_currency))
-    return buyer_metrics(prepared, ["customer_id"]).select("customer_id", "most_exp_article_id", "max_price")
+    return buyer_metrics(prepared, ["month", "customer_id"]).select("customer_id", "most_exp_article_id", "max_price")
 
 
 # ---------------------------------------------------------------------------------------------

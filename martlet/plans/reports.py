@@ -21,18 +21,19 @@ SPEND_PROBABILITIES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 def group_month_revenue(purchases: DataFrame, articles: DataFrame, dm_currency: str = "USD") -> DataFrame:
     """Revenue, priced items and distinct buyers per (month, product group) plus a total row per
-    month, from one scan."""
+    month, from one scan.
+
+    Purchases are summed per buyer first, where they lie; only sums per month and group are shuffled after that."""
     prepared = prepare_purchases(purchases, articles, None, cur.normalize_currency(dm_currency))
-    levels = [["month", "product_group_name"], ["month"]]
-    grouped = prepared.groupingSets(levels, "month", "product_group_name").agg(
-        F.sum("price").alias("revenue"),
-        F.count("price").alias("items"),
-        F.countDistinct("customer_id").alias("buyers"),
-        F.grouping("product_group_name").alias("all_groups"),
-    )
-    return grouped.select(
-        "month", "product_group_name", (F.col("all_groups") == 1).alias("is_total"), "revenue", "items", "buyers"
+    sums = lambda: [F.sum("revenue").alias("revenue"), F.sum("items").alias("items")]
+    per_group = prepared.groupBy("month", "customer_id", "product_group_name").agg(
+        F.sum("price").alias("revenue"), F.count("price").alias("items")
     )
+    part = lambda is_total, name: F.struct(F.lit(is_total).alias("is_total"), name.alias("product_group_name"), "revenue", "items")
+    per_buyer = per_group.groupBy("month", "customer_id").agg(F.collect_list(part(False, F.col("product_group_name"))).alias("parts"), *sums())
+    total = F.array(part(True, F.lit(None).cast("string")))
+    rows = per_buyer.select("month", "customer_id", F.inline(F.concat("parts", total)))
+    return rows.groupBy("month", "product_group_name", "is_total").agg(*sums(), F.count("customer_id").alias("buyers"))
 
 
 def sales_channel_month_summary(purchases: DataFrame, dm_currency: str = "USD") -> DataFrame:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import io
+import re
 from contextlib import redirect_stdout
 
 import pytest
 
 from martlet.operators import tokens as tok
+from martlet.operators.mart import buyer_metrics
+from martlet.operators.purchases import prepare_purchases
 from martlet.plans import marts
 from martlet.plans.common import load
 from martlet.plans.reports import group_month_revenue
@@ -51,6 +54,16 @@ def test_history_marts_have_no_single_partition_step(tables):
         assert not any(node in text for node in PYTHON_NODES)
 
 
+def shuffles(df) -> int:
+    return len(re.findall(r"^\(\d+\) Exchange", plan_text(df), re.MULTILINE))
+
+
+def test_buyer_metrics_shuffle_purchases_once(tables):
+    purchases, articles, _ = tables
+    prepared = prepare_purchases(purchases, articles, None, "EUR")
+    assert shuffles(buyer_metrics(prepared, ["month", "customer_id"])) == 1
+
+
 def test_document_counts_have_no_ordering_step(spark, small_dir):
     (documents,) = load(spark, small_dir, "documents")
     text = plan_text(tok.document_bigram_counts(tok.with_tokens(documents)))
