@@ -7,6 +7,7 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
 from martlet.operators import tokens as tok
 from martlet.operators.mart import buyer_metrics
@@ -14,6 +15,7 @@ from martlet.operators.purchases import prepare_purchases
 from martlet.plans import marts
 from martlet.plans.common import load
 from martlet.plans.reports import group_month_revenue
+from martlet.sources.ingest import TASKS_PER_MONTH, ingest_purchases
 from martlet.sources.workspace import shared_root
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas")
@@ -64,6 +66,22 @@ def test_buyer_metrics_shuffle_purchases_once(tables):
     assert shuffles(buyer_metrics(prepared, ["month", "customer_id"])) == 1
 
 
+def test_purchases_of_one_month_are_checked_in_few_tasks(spark):
+    changed = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "64"}
+    before = {key: spark.conf.get(key) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        row = ["id AS row_num", "date_format(date_add(DATE'2020-01-01', int(id % 31)), 'yyyy-MM-dd') AS t_dat", "'a' AS customer_id", "'0100000001' AS article_id", "1D AS price"]
+        rest = ["1 AS sales_channel_id", "'USD' AS currency", "'{\"eur\": 0.9}' AS current_exchange_rate"]
+        typed = ingest_purchases(spark.range(1000).selectExpr(*row, *rest)).typed
+        tasks = typed.select("month", F.spark_partition_id().alias("task")).distinct().groupBy("month").count()
+        assert 1 < tasks.agg(F.max("count")).first()[0] <= TASKS_PER_MONTH
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_document_counts_have_no_ordering_step(spark, small_dir):
     (documents,) = load(spark, small_dir, "documents")
     text = plan_text(tok.document_bigram_counts(tok.with_tokens(documents)))
