@@ -6,6 +6,7 @@ from __future__ import annotations
 import io
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from martlet.plans.common import load
@@ -44,6 +45,22 @@ def test_spend_batch_replay_and_late_rows(spark, small_dir, scratch_dir):
     assert got == _rows(customer_month_spend(purchases, "EUR"))
 
 
+@pytest.mark.parametrize("handle", [
+    lambda spark, rows, out: purchase_stream.ingest_batch(spark, rows, 0, f"{out}/t", f"{out}/q"),
+])
+def test_each_row_of_a_batch_is_read_once(spark, small_dir, scratch_dir, handle):
+    (purchases,) = load(spark, small_dir, "purchases")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    handle(spark, purchases.mapInArrow(counted, purchases.schema), scratch_dir)
+    assert read.value == purchases.count()
+
+
 def _zip(text: str) -> bytes:
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as zf:
