@@ -47,6 +47,7 @@ def test_spend_batch_replay_and_late_rows(spark, small_dir, scratch_dir):
 
 @pytest.mark.parametrize("handle", [
     lambda spark, rows, out: purchase_stream.ingest_batch(spark, rows, 0, f"{out}/t", f"{out}/q"),
+    lambda spark, rows, out: purchase_stream.spend_batch(spark, rows, 0, f"{out}/t", f"{out}/q", "EUR"),
 ])
 def test_each_row_of_a_batch_is_read_once(spark, small_dir, scratch_dir, handle):
     (purchases,) = load(spark, small_dir, "purchases")
