@@ -16,7 +16,7 @@ from martlet.functions import dates
 from martlet.functions.currency import normalize_currency
 from martlet.operators import loyalty as loy
 from martlet.operators.mart import buyer_metrics
-from martlet.operators.purchases import first_month_index, first_readable_day, prepare_purchases
+from martlet.operators.purchases import first_month_index, first_readable_day, prepare_purchases, with_packed_customers
 from martlet.plans import marts
 from martlet.plans.common import DEFAULT_CURRENCY, DEFAULT_LOYALTY_LEVEL, load, resolve_part_date
 from martlet.plans.components import previous_month_ends
@@ -119,9 +119,9 @@ def loyalty_month(
 ) -> DataFrame:
     """One link of the chain: the month's mart with loyalty stepped from ``previous`` state."""
     currency = normalize_currency(dm_currency)
-    prepared = prepare_purchases(purchases, articles, [part_date], dm_currency=currency)
-    metrics = buyer_metrics(prepared, ["month", "customer_id"])
-    state = loy.step_loyalty(metrics.select("customer_id"), previous)
+    prepared = prepare_purchases(with_packed_customers(purchases), None, [part_date], dm_currency=currency)
+    metrics = buyer_metrics(prepared, ["month", "customer_id"], articles)
+    state = loy.step_loyalty(metrics.select("customer_id"), None if previous is None else with_packed_customers(previous))
     seed = 1 if previous is None else 0
     rows = metrics.join(state, "customer_id", "left").select(
         *metrics.columns,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions import currency as cur
 from martlet.functions.customers import age_band, age_value, offer_eligible
-from martlet.functions.ids import is_article_id, repair_article_id
+from martlet.functions.ids import is_article_id, pack_id, repair_article_id, unpack_id
 from martlet.functions.text import normalize_text
 
 
@@ -114,3 +114,13 @@ def test_age_and_offer(spark):
         "s string, f string",
     ).select(offer_eligible(F.col("s"), F.col("f"))).collect()
     assert [r[0] for r in flags] == [True, False, False, False, False]
+
+
+def test_packed_ids_give_their_text_back(spark):
+    hexadecimal = ["6eca4ed331e64d15", "00", ""]
+    other = ["ABCD", "abc", "0abc0", "x1", "é", "\x00", "\x01ab", " ab"]
+    df = spark.createDataFrame([(i,) for i in [*hexadecimal, *other, None]], "id string").withColumn("packed", pack_id(F.col("id")))
+    rows = df.select("id", "packed", unpack_id(F.col("packed")).alias("again")).collect()
+    assert all(r["again"] == r["id"] for r in rows)
+    assert len({r["packed"] and bytes(r["packed"]) for r in rows}) == len(rows)
+    assert len(rows[0]["packed"]) == 1 + len(hexadecimal[0]) // 2
