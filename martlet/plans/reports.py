@@ -10,7 +10,8 @@ from martlet.functions import currency as cur
 from martlet.functions import dates
 from martlet.functions.ids import repair_article_id
 from martlet.operators import loyalty as loy
-from martlet.operators.purchases import distinct_purchases, flag_late_rows, prepare_purchases
+from martlet.operators.mart import with_buyer_number, with_product_groups
+from martlet.operators.purchases import distinct_purchases, flag_late_rows, prepare_purchases, with_packed_customers
 from martlet.plans import marts
 from martlet.plans.common import DEFAULT_CURRENCY, DEFAULT_LOYALTY_LEVEL, load
 from martlet.plans.components import customer_month_spend
@@ -23,17 +24,21 @@ def group_month_revenue(purchases: DataFrame, articles: DataFrame, dm_currency:
     """Revenue, priced items and distinct buyers per (month, product group) plus a total row per
     month, from one scan.
 
-    Purchases are summed per buyer first, where they lie; only sums per month and group are shuffled after that."""
-    prepared = prepare_purchases(purchases, articles, None, cur.normalize_currency(dm_currency))
+    Purchases are summed per buyer first; only sums per month and group are shuffled after that."""
+    prepared = prepare_purchases(with_packed_customers(purchases), None, None, cur.normalize_currency(dm_currency))
+    known = F.col("customer_id").isNotNull().alias("known")
+    bought = with_product_groups(
+        with_buyer_number(prepared, ["month", "customer_id"]).select("month", "buyer", known, "article_id", "price"), articles
+    )
     sums = lambda: [F.sum("revenue").alias("revenue"), F.sum("items").alias("items")]
-    per_group = prepared.groupBy("month", "customer_id", "product_group_name").agg(
+    per_group = bought.groupBy("month", "buyer", "known", "product_group_name").agg(
         F.sum("price").alias("revenue"), F.count("price").alias("items")
     )
     part = lambda is_total, name: F.struct(F.lit(is_total).alias("is_total"), name.alias("product_group_name"), "revenue", "items")
-    per_buyer = per_group.groupBy("month", "customer_id").agg(F.collect_list(part(False, F.col("product_group_name"))).alias("parts"), *sums())
+    per_buyer = per_group.groupBy("month", "buyer", "known").agg(F.collect_list(part(False, F.col("product_group_name"))).alias("parts"), *sums())
     total = F.array(part(True, F.lit(None).cast("string")))
-    rows = per_buyer.select("month", "customer_id", F.inline(F.concat("parts", total)))
-    return rows.groupBy("month", "product_group_name", "is_total").agg(*sums(), F.count("customer_id").alias("buyers"))
+    rows = per_buyer.select("month", "known", F.inline(F.concat("parts", total)))
+    return rows.groupBy("month", "product_group_name", "is_total").agg(*sums(), F.count_if("known").alias("buyers"))
 
 
 def sales_channel_month_summary(purchases: DataFrame, dm_currency: str = "USD") -> DataFrame:

@@ -66,6 +66,17 @@ def test_buyer_metrics_shuffle_purchases_once(tables):
     assert shuffles(buyer_metrics(prepared, ["month", "customer_id"])) == 1
 
 
+def test_purchases_go_to_their_articles_without_the_customer(spark, tables):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for df in [marts.loyalty_history(*tables, "EUR", 3), group_month_revenue(tables[0], tables[1], "EUR")]:
+            found = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(article_id#\d+, \d+\)", plan_text(df))
+            assert found and not any("customer_id" in columns for columns in found)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_purchases_of_one_month_are_checked_in_few_tasks(spark):
     changed = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "64"}
     before = {key: spark.conf.get(key) for key in changed}
