@@ -20,6 +20,9 @@ from martlet.sources.csv import read_counts, write_csv, write_total
 from martlet.sources.workspace import ensure_checkpoint_dir, new_run_dir
 
 WORD_COUNTS_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
+# Characters of text whose pairs of words one task counts at once.
+TEXT_PER_TASK = 32_000_000
+
 BIGRAM_COUNTS_SCHEMA = T.StructType([T.StructField("bigram", T.StringType()), T.StructField("count", T.LongType())])
 
 
@@ -164,6 +167,13 @@ def _documents_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.where(F.col("text").isNotNull()).select("doc_id", "text")
 
 
+def spread_documents(documents: DataFrame, characters: int = TEXT_PER_TASK) -> DataFrame:
+    """Documents dealt to tasks with about ``characters`` of text each: a task that counts pairs of words holds each different
+    one in memory, and the files that documents come from may be of any size."""
+    size = documents.agg(F.sum(F.length("text"))).first()[0] or 0
+    return documents.repartition(size // characters + 1, "doc_id")
+
+
 # ---------------------------------------------------------------------------------------------
 # Runnable jobs
 
@@ -230,7 +240,7 @@ def run_document_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_document_bigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tok.document_bigram_counts(tok.with_tokens(_documents_table(spark, tables_dir)), True)
+    return tok.document_bigram_counts(tok.with_tokens(spread_documents(_documents_table(spark, tables_dir))), True)
 
 
 def run_top_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:

@@ -13,8 +13,10 @@ from martlet.operators import tokens as tok
 from martlet.operators.mart import buyer_metrics
 from martlet.operators.purchases import prepare_purchases
 from martlet.plans import marts
+from martlet.plans.baskets import offer_suggestions
 from martlet.plans.common import load
 from martlet.plans.reports import group_month_revenue
+from martlet.plans.text import spread_documents
 from martlet.sources.ingest import TASKS_PER_MONTH, ingest_purchases
 from martlet.sources.workspace import shared_root
 
@@ -77,6 +79,19 @@ def test_purchases_go_to_their_articles_without_the_customer(spark, tables):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_known_articles_are_shuffled_with_packed_customers(tables):
+    text = plan_text(offer_suggestions(*tables, "2020-06-30", "USD"))
+    keys = set(re.findall(r"hashpartitioning\((customer_id#\d+), has#\d+", text))
+    assert keys and all(re.search(rf"unhex\(.* AS {key}", text) for key in keys)
+
+
+def test_documents_are_dealt_to_tasks_by_their_length(spark):
+    documents = spark.range(100).selectExpr("id AS doc_id", "repeat('ab ', 10) AS text").coalesce(1)
+    spread = spread_documents(documents, characters=500)
+    assert spread.rdd.getNumPartitions() == 7
+    assert sorted(r["doc_id"] for r in spread.collect()) == list(range(100))
+
+
 def test_purchases_of_one_month_are_checked_in_few_tasks(spark):
     changed = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "64"}
     before = {key: spark.conf.get(key) for key in changed}
